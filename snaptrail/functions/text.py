@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,20 +10,29 @@ from pyspark.sql import types as T
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def _nfc(value):
-    return value if value is None else unicodedata.normalize("NFC", value)
+# The helpers below keep their whole logic inside the function body, so Spark ships them to
+# Python workers by value and the workers need nothing but pandas installed.
 
 
 @F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normal form; Spark has no built-in for it, so this is a vectorised helper."""
-    return values.map(_nfc)
+    import unicodedata
+
+    return values.map(lambda v: v if v is None else unicodedata.normalize("NFC", v))
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def nfc_elements(values: pd.Series) -> pd.Series:
     """NFC of every element of a string array; a NULL array stays NULL."""
-    return values.map(lambda arr: None if arr is None else [_nfc(v) for v in arr])
+    import unicodedata
+
+    def one(arr):
+        if arr is None:
+            return None
+        return [v if v is None else unicodedata.normalize("NFC", v) for v in arr]
+
+    return values.map(one)
 
 
 def _tidy(column: Column) -> Column:

@@ -154,3 +154,13 @@ def bag_difference_is_empty(a: DataFrame, b: DataFrame) -> bool:
     cols = [q(c) for c in a.columns]
     signed = a.select(*cols, F.lit(1).alias("_w")).unionByName(b.select(*cols, F.lit(-1).alias("_w")))
     return signed.groupBy(*cols).agg(F.sum("_w").alias("_n")).where(F.col("_n") != 0).isEmpty()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` when the cluster names one,
+    else ``spark.sql.streaming.checkpointLocation``, else a folder in the warehouse."""
+    for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation"):
+        value = spark.conf.get(key, None)
+        if value:
+            return value.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
