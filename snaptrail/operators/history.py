@@ -56,7 +56,7 @@ def state_at(history: DataFrame, keys, as_of: str | None = None) -> DataFrame:
         [*keys, REC_EFF_DT],
         "left_semi",
     )
-    return rows.distinct()
+    return rows.select(*[col(c) for c in history.columns]).distinct()
 
 
 def rebuild_snapshot(history: DataFrame, keys, load_date: str) -> DataFrame:
