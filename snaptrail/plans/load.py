@@ -19,10 +19,11 @@ the final step replaces the snapshot from the already-written staging table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +43,13 @@ from snaptrail.sinks.tables import (
     write_staging,
 )
 from snaptrail.spec import (
+    DELETED,
     INSERTED,
     REC_EFF_DT,
     ROW_OPERN,
     TAGS,
+    UNCHANGED,
+    UPDATED,
     ChangeSpec,
     LoadRefused,
     business_schema,
@@ -99,16 +103,20 @@ class LoadResult:
         return self.counts["I"] + self.counts["U"] + self.counts["N"]
 
 
-def _tag_counts(classified: DataFrame) -> dict:
-    counts = dict.fromkeys(TAGS, 0)
-    for row in classified.groupBy(ROW_OPERN).count().collect():
-        counts[row[0]] = row[1]
-    return counts
+def _count_tags(rows: DataFrame, name: str, tags) -> tuple[DataFrame, Observation]:
+    """``rows`` with an observation that counts the given tags while an action runs."""
+    observation = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+    metrics = [F.count_if(F.col(ROW_OPERN) == t).alias(t) for t in tags]
+    return rows.observe(observation, *metrics), observation
 
 
-def restore_interrupted_swap(spark: SparkSession, table: TrackedTable) -> bool:
+def restore_interrupted_swap(spark: SparkSession, table: TrackedTable, snapshot_empty: bool | None = None) -> bool:
     """Refill an emptied snapshot from a filled staging table; True when it did so."""
-    if table_exists(spark, table.staging) and is_empty(spark, table.snapshot) and not is_empty(spark, table.staging):
+    if not table_exists(spark, table.staging):
+        return False
+    if snapshot_empty is None:
+        snapshot_empty = is_empty(spark, table.snapshot)
+    if snapshot_empty and not is_empty(spark, table.staging):
         replace_snapshot_from_staging(spark, table.staging, table.snapshot)
         return True
     return False
@@ -125,31 +133,37 @@ def load(
     check_run_date(run_date)
     stored_schema = spark.table(table.snapshot).schema
     check_feed_schema(feed, stored_schema)
-    restore_interrupted_swap(spark, table)
+    stored = table.read_snapshot(spark)
+    snapshot_empty = stored.isEmpty()
+    if snapshot_empty and restore_interrupted_swap(spark, table, snapshot_empty):
+        stored, snapshot_empty = table.read_snapshot(spark), False
 
     dates = history_dates(spark, table.history)
     if dates and run_date < dates[-1]:
         raise LoadRefused(f"run date {run_date} is earlier than the latest loaded date {dates[-1]}")
 
     business = [f.name for f in business_schema(stored_schema).fields]
-    stored = table.read_snapshot(spark)
-    if stored.isEmpty():
+    if snapshot_empty:
         classified = stamp_change_metadata(feed.select(*[col(c) for c in business]), INSERTED, run_date)
     else:
         classified = classify(stored, feed.select(*[col(c) for c in business]), table.spec, run_date, skew=skew)
+    # Both writes read the classified rows; persisting them runs the join once per load.
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = _tag_counts(classified)
         changes = change_set(classified)
-        if dates and run_date == dates[-1] and (counts["I"] + counts["U"] + counts["D"]) > 0:
+        if dates and run_date == dates[-1]:
             stored_part = table.read_history(spark).where(F.col(REC_EFF_DT) == run_date)
-            if not bag_difference_is_empty(align_to_table(changes, stored_part.columns), stored_part):
+            aligned = align_to_table(changes, stored_part.columns)
+            if not aligned.isEmpty() and not bag_difference_is_empty(aligned, stored_part):
                 raise LoadRefused(f"date {run_date} is already loaded with a different change set")
+        changes, changed = _count_tags(changes, f"changes_{run_date}", (INSERTED, UPDATED, DELETED))
         write_history_partition(spark, changes, table.history)
-        write_staging(spark, next_snapshot(classified), table.staging, stored_schema.fieldNames())
+        staged, kept = _count_tags(next_snapshot(classified), f"kept_{run_date}", (UNCHANGED,))
+        write_staging(spark, staged, table.staging, stored_schema.fieldNames())
         replace_snapshot_from_staging(spark, table.staging, table.snapshot)
     finally:
         classified.unpersist()
+    counts = {**{t: int(n) for t, n in changed.get.items()}, **{t: int(n) for t, n in kept.get.items()}}
     return LoadResult(run_date=run_date, accepted=True, counts=counts)
 
 
