@@ -30,9 +30,10 @@ DIRECTORY_SCHEMA = T.StructType(
     ]
 )
 
-# One field and the comma after it: a quoted field (doubled quotes allowed inside) or a run
-# of non-commas. A comma is appended to each line so that every field ends with one.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# One field and the comma after it: a quoted field (doubled quotes allowed inside), a quote
+# that is never closed (the rest of the line is inside it), or a run of non-commas. A comma is
+# appended to each line so that every field ends with one.
+_FIELD = r'("(?:[^"]|"")*"|"(?:[^"]|"")*(?=,\z)|[^,]*),'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
