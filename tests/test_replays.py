@@ -143,3 +143,24 @@ def test_stream_matches_loads_in_landing_order(spark, sf01):
     first = log["staff_2026-03-02.parquet"]
     counts = Counter(r.row_opern for r in loads.staff_daily_load_history(spark, sf01).where(F.col("rec_eff_dt") == "2026-03-02").collect())
     assert (first.n_i, first.n_u, first.n_d) == (counts["I"], counts["U"], counts["D"])
+
+
+def test_directory_stream_matches_replay(spark, sf01, tmp_path):
+    from snaptrail.jobs.streams import directory_stream_loads
+
+    parsed = parse_csv_lines(read_table(spark, sf01, "dir_lines"), DIRECTORY_SCHEMA)
+    out = str(tmp_path / "parsed")
+    parsed.write.parquet(out)
+    con = _connect(sf01)
+    con.execute(f"CREATE VIEW parsed AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    landing = [
+        (r.feed_date, r.file_name)
+        for r in read_table(spark, sf01, "feed_files").where("entity = 'directory'").orderBy("landed_at").collect()
+    ]
+    cols = ["eid", "name", "address", "phone_num"]
+
+    def feed(file_name):
+        return f"SELECT {', '.join(cols)} FROM parsed WHERE file_name = '{file_name}'"
+
+    replay(con, landing, feed, cols, ["eid"], ["name", "address", "phone_num"], "md5")
+    assert_bag(directory_stream_loads(spark, sf01), con.execute("SELECT * FROM hist").fetchall())
