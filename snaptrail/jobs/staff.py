@@ -140,6 +140,12 @@ def staff_hash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.md5_missed_changes(stored, feed, STAFF_SPEC)
 
 
+def staff_duplicate_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose stored and delivered rows pair more than once in the next load."""
+    stored, feed = staff_inputs(spark, data_dir)
+    return reports.duplicate_key_pairs(stored, feed, STAFF_SPEC)
+
+
 def staff_matched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and feed rows sharing an eid, with whether their tracked values agree."""
     stored, feed = staff_inputs(spark, data_dir)

@@ -275,3 +275,10 @@ ASSIGN_COMPOSITE_KEY_SQL = classification_sql(
     f"SELECT {', '.join(_ASSIGN_COLS)} FROM assign_feed WHERE file_name = 'assign_2026-03-03.parquet'",
     _ASSIGN_COLS, ["eid", "proj_code"], ["role", "alloc_pct", "since"], "2026-03-03",
 )
+STAFF_DUPLICATE_KEY_PAIRS_SQL = f"""
+WITH s AS (SELECT eid, count(*) AS stored_rows FROM staff_snapshot WHERE eid IS NOT NULL GROUP BY eid),
+f AS (SELECT eid, count(*) AS feed_rows FROM ({_FEED}) WHERE eid IS NOT NULL GROUP BY eid)
+SELECT s.eid, CAST(stored_rows AS BIGINT) AS stored_rows, CAST(feed_rows AS BIGINT) AS feed_rows,
+       CAST(stored_rows * feed_rows AS BIGINT) AS pairs
+FROM s JOIN f ON s.eid = f.eid WHERE stored_rows * feed_rows > 1
+"""

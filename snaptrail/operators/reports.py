@@ -157,7 +157,26 @@ __all__ = [
     "changed_column_counts",
     "cosmetic_updates",
     "counts_per_group",
+    "duplicate_key_pairs",
     "md5_missed_changes",
     "rekey_candidates",
     "update_before_after",
 ]
+
+
+def duplicate_key_pairs(stored: DataFrame, feed: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Keys present on both sides whose rows pair more than once.
+
+    A key with m stored and n feed rows yields m times n classified pairs, so duplicated
+    keys multiply the next snapshot on every load. The report counts each side with a
+    partial aggregation and joins the per-key counts, without producing any pair.
+    """
+    keys = [col(k) for k in spec.keys]
+    present = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
+    s = stored.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("stored_rows"))
+    f = feed.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("feed_rows"))
+    return (
+        s.join(f, list(spec.keys), "inner")
+        .withColumn("pairs", F.col("stored_rows") * F.col("feed_rows"))
+        .where(F.col("pairs") > 1)
+    )

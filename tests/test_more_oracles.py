@@ -11,6 +11,7 @@ CASES = [
     (staff.staff_hash_blind_spots, staff_sql.STAFF_HASH_BLIND_SPOTS_SQL),
     (staff.staff_cosmetic_updates, staff_sql.STAFF_COSMETIC_UPDATES_SQL),
     (staff.staff_rekey_candidates, staff_sql.STAFF_REKEY_CANDIDATES_SQL),
+    (staff.staff_duplicate_key_pairs, staff_sql.STAFF_DUPLICATE_KEY_PAIRS_SQL),
     (staff.staff_as_of, staff_sql.STAFF_AS_OF_SQL),
     (staff.staff_validity_ranges, staff_sql.STAFF_VALIDITY_RANGES_SQL),
     (staff.staff_reappearing_keys, staff_sql.STAFF_REAPPEARING_KEYS_SQL),
