@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from snaptrail.operators.history import change_counts_per_date
+from snaptrail.streaming.file_loads import refresh_tables
 
 
 def stream_change_counts(history_stream: DataFrame, result_table: str, checkpoint: str) -> StreamingQuery:
@@ -28,4 +29,5 @@ def stream_change_counts(history_stream: DataFrame, result_table: str, checkpoin
         .start()
     )
     query.awaitTermination()
+    refresh_tables(history_stream.sparkSession, [result_table])
     return query

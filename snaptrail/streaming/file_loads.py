@@ -73,11 +73,24 @@ def file_loader(
         finally:
             batch.unpersist()
 
+    handle.tables = (table.snapshot, table.history, table.staging, log_table)
     return handle
 
 
+def refresh_tables(spark: SparkSession, names) -> None:
+    """Drop the caller's cached file listings of tables a stream wrote.
+
+    ``foreachBatch`` writes through the stream's own session, so the session that started
+    the stream must refresh what it reads afterwards.
+    """
+    for name in names:
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+
+
 def run_file_loads(source: DataFrame, loader: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Start the stream over ``source``, process every file available now, then stop."""
     query = source.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    refresh_tables(source.sparkSession, getattr(loader, "tables", ()))
     return query
