@@ -103,6 +103,20 @@ class LoadResult:
         return self.counts["I"] + self.counts["U"] + self.counts["N"]
 
 
+SOURCE_PROPERTY = "snaptrail.loaded_from"
+DATE_PROPERTY = "snaptrail.loaded_date"
+
+
+def _sql_text(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def last_loaded_source(spark: SparkSession, table: TrackedTable) -> tuple[str | None, str | None]:
+    """The file name and date of the last load that replaced the snapshot, if recorded."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table.snapshot}").collect()}
+    return props.get(SOURCE_PROPERTY), props.get(DATE_PROPERTY)
+
+
 def _count_tags(rows: DataFrame, name: str, tags) -> tuple[DataFrame, Observation]:
     """``rows`` with an observation that counts the given tags while an action runs."""
     observation = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
@@ -128,8 +142,13 @@ def load(
     feed: DataFrame,
     run_date: str,
     skew: SkewPolicy | None = DEFAULT_SKEW,
+    source: str | None = None,
 ) -> LoadResult:
-    """Load one complete extract dated ``run_date`` (first or incremental load)."""
+    """Load one complete extract dated ``run_date`` (first or incremental load).
+
+    ``source`` names the delivered file; once the snapshot is replaced it is recorded on the
+    snapshot table (see :func:`last_loaded_source`), so a retry can tell the load finished.
+    """
     check_run_date(run_date)
     stored_schema = spark.table(table.snapshot).schema
     check_feed_schema(feed, stored_schema)
@@ -161,6 +180,11 @@ def load(
         staged, kept = _count_tags(next_snapshot(classified), f"kept_{run_date}", (UNCHANGED,))
         write_staging(spark, staged, table.staging, stored_schema.fieldNames())
         replace_snapshot_from_staging(spark, table.staging, table.snapshot)
+        if source is not None:
+            spark.sql(
+                f"ALTER TABLE {table.snapshot} SET TBLPROPERTIES "
+                f"('{SOURCE_PROPERTY}' = '{_sql_text(source)}', '{DATE_PROPERTY}' = '{run_date}')"
+            )
     finally:
         classified.unpersist()
     counts = {**{t: int(n) for t, n in changed.get.items()}, **{t: int(n) for t, n in kept.get.items()}}

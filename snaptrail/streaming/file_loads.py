@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snaptrail.plans.load import TrackedTable, try_load
+from snaptrail.plans.load import TrackedTable, last_loaded_source, try_load
 from snaptrail.spec import FeedSchemaError
 
 LOG_SCHEMA = "file_name STRING, feed_date STRING, accepted BOOLEAN, n_i BIGINT, n_u BIGINT, n_d BIGINT, batch_id BIGINT"
@@ -33,6 +33,19 @@ def _logged_files(spark: SparkSession, log_table: str) -> set[str]:
     return {r.file_name for r in spark.table(log_table).select("file_name").collect()}
 
 
+def _stored_counts(spark: SparkSession, table: TrackedTable, feed_date: str) -> dict:
+    rows = (
+        spark.table(table.history)
+        .where(F.col("rec_eff_dt") == feed_date)
+        .groupBy("row_opern")
+        .count()
+        .collect()
+    )
+    counts = {"I": 0, "U": 0, "D": 0}
+    counts.update({r.row_opern: r["count"] for r in rows})
+    return counts
+
+
 def file_loader(
     table: TrackedTable,
     deliveries: DataFrame,
@@ -61,13 +74,17 @@ def file_loader(
             for row in ordered:
                 if row.file_name in done:
                     continue
-                feed = to_feed(batch.where(F.col(file_col) == row.file_name))
-                try:
-                    result = try_load(spark, table, feed, row.feed_date)
-                except FeedSchemaError:
-                    result = None
-                counts = result.counts if result is not None and result.accepted else {"I": 0, "U": 0, "D": 0}
-                accepted = bool(result is not None and result.accepted)
+                if last_loaded_source(spark, table) == (row.file_name, row.feed_date):
+                    # Loaded before a stop that came ahead of its log entry: record it as done.
+                    accepted, counts = True, _stored_counts(spark, table, row.feed_date)
+                else:
+                    feed = to_feed(batch.where(F.col(file_col) == row.file_name))
+                    try:
+                        result = try_load(spark, table, feed, row.feed_date, source=row.file_name)
+                    except FeedSchemaError:
+                        result = None
+                    accepted = bool(result is not None and result.accepted)
+                    counts = result.counts if accepted else {"I": 0, "U": 0, "D": 0}
                 entry = [(row.file_name, row.feed_date, accepted, counts["I"], counts["U"], counts["D"], batch_id)]
                 spark.createDataFrame(entry, LOG_SCHEMA).write.insertInto(log_table)
         finally:

@@ -77,3 +77,22 @@ def test_file_loads_run_each_file_once(spark):
                                (2, "U", "2024-01-02"), (3, "I", "2024-01-02"), (1, "D", "2024-01-02")])
     snap = {r.k: (r.a, r.row_opern) for r in table.read_snapshot(spark).where(F.col("k").isNotNull()).collect()}
     assert snap == {2: ("y2", "U"), 3: ("z", "I")}
+
+
+def test_file_loaded_before_its_log_entry_is_not_loaded_again(spark):
+    from snaptrail.plans.load import last_loaded_source, load
+
+    database = fresh_database(spark, "stream_gap")
+    table = TrackedTable.in_database(database, "t", ChangeSpec("k"))
+    table.create(spark, spark.createDataFrame([], "k BIGINT, a STRING").schema)
+    log = new_table_name(database, "load_log")
+    create_load_log(spark, log)
+    rows = spark.createDataFrame([("d1.parquet", 1, "x"), ("d1.parquet", 2, "y")], FEED_SCHEMA)
+    # The load finished, but the run stopped before writing its log entry.
+    load(spark, table, rows.select("k", "a"), "2024-01-01", source="d1.parquet")
+    assert last_loaded_source(spark, table) == ("d1.parquet", "2024-01-01")
+    deliveries = spark.createDataFrame([("d1.parquet", "2024-01-01", 1)], "file_name STRING, feed_date STRING, landed_at INT")
+    file_loader(table, deliveries, log, lambda r: r.select("k", "a"))(rows, 0)
+    assert [tuple(r)[:6] for r in spark.table(log).collect()] == [("d1.parquet", "2024-01-01", True, 2, 0, 0)]
+    assert table.read_history(spark).count() == 2
+    assert Counter(r.row_opern for r in table.read_snapshot(spark).collect()) == {"I": 2}
