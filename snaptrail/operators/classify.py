@@ -16,8 +16,8 @@ yes        yes      true    N    stored        stored date
 Rows with a NULL in any key never match. They skip the join and are tagged directly, so a
 large number of NULL keys cannot pile up in the one task that hashes NULL. A key that holds a
 large share of the rows (found from a seeded sample) is split off and joined on
-``(key, salt)``: the stored rows are spread over the salt buckets and the feed rows are
-copied into each, so no single task sees the whole hot key. Duplicate keys pair every stored
+``(key, salt)``: the side with more rows of that key is spread over the salt buckets and the
+other side is copied into each, so no single task sees the whole hot key. Duplicate keys pair every stored
 row with every feed row on both paths; keys should be unique for a meaningful dimension.
 """
 
@@ -56,7 +56,8 @@ class SkewPolicy:
     ``sample_fraction`` sample of either side; the ``max_hot_keys`` most frequent hot keys are
     broadcast, which bounds the broadcast size. With the defaults a key needs roughly
     ``min_sampled_rows / sample_fraction`` = 200,000 rows to be treated as hot. Hot keys are
-    joined on ``(key, salt)`` with ``salt_buckets`` buckets.
+    joined on ``(key, salt)`` with ``salt_buckets`` buckets; the heavier side of each key
+    (by sampled rows) is spread and the lighter side copied.
     """
 
     sample_fraction: float = 1e-4
@@ -73,10 +74,6 @@ def _any_null(cols) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
 
-def _all_present(cols) -> Column:
-    return reduce(lambda a, b: a & b, [c.isNotNull() for c in cols])
-
-
 class _Sides:
     """The two inputs renamed to positional names (``_s0``, ``_f0``, ...) so any column
     name, even one with dots or clashing with a helper, survives the join."""
@@ -165,29 +162,34 @@ def _paired_rows(sides: _Sides, skew: SkewPolicy | None) -> DataFrame:
     if not hot_rows:
         parts.append(s_keyed.join(f_keyed, _pair_keys_equal(sides), "full_outer"))
         return reduce(DataFrame.unionByName, parts)
-    key_schema = T.StructType([T.StructField(n, s_keyed.schema[n].dataType) for n in s_names])
+    key_schema = T.StructType(
+        [T.StructField(n, s_keyed.schema[n].dataType) for n in s_names] + [T.StructField("_stored_heavy", T.BooleanType())]
+    )
     hot = s_keyed.sparkSession.createDataFrame(hot_rows, key_schema)
     hot_s = F.broadcast(hot)
-    hot_f = F.broadcast(hot.toDF(*f_names))
+    hot_f = F.broadcast(hot.toDF(*f_names, "_stored_heavy"))
 
     s_cold = s_keyed.join(hot_s, s_names, "left_anti")
     f_cold = f_keyed.join(hot_f, f_names, "left_anti")
     parts.append(s_cold.join(f_cold, _pair_keys_equal(sides), "full_outer"))
 
-    s_hot = s_keyed.join(hot_s, s_names, "left_semi")
-    f_hot = f_keyed.join(hot_f, f_names, "left_semi")
+    s_hot = s_keyed.join(hot_s, s_names, "inner")
+    f_hot = f_keyed.join(hot_f, f_names, "inner")
     # Which hot keys occur on each side: partial aggregation keeps this cheap, and the
     # result is bounded by the hot key table.
     s_hot_keys = F.broadcast(s_hot.select(*s_names).distinct().toDF(*f_names))
     f_hot_keys = F.broadcast(f_hot.select(*f_names).distinct().toDF(*s_names))
-    parts.append(sides.stored_only(s_hot.join(f_hot_keys, s_names, "left_anti")))
-    parts.append(sides.feed_only(f_hot.join(s_hot_keys, f_names, "left_anti")))
-
-    buckets = skew.salt_buckets
-    s_salted = s_hot.withColumn("_ssalt", F.floor(F.rand(skew.seed) * buckets).cast("int"))
-    f_spread = f_hot.withColumn("_fsalt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    parts.append(sides.stored_only(s_hot.drop("_stored_heavy").join(f_hot_keys, s_names, "left_anti")))
+    parts.append(sides.feed_only(f_hot.drop("_stored_heavy").join(s_hot_keys, f_names, "left_anti")))
+
+    # Per hot key, the side with more sampled rows is spread over the salt buckets and the
+    # other side is copied into every bucket, so the copies are of the lighter side.
+    every = F.sequence(F.lit(0), F.lit(skew.salt_buckets - 1))
+    one = F.array(F.floor(F.rand(skew.seed) * skew.salt_buckets).cast("int"))
+    s_salted = s_hot.withColumn("_ssalt", F.explode(F.when(F.col("_stored_heavy"), one).otherwise(every)))
+    f_salted = f_hot.withColumn("_fsalt", F.explode(F.when(F.col("_stored_heavy"), every).otherwise(one)))
     cond = _pair_keys_equal(sides) & (F.col("_ssalt") == F.col("_fsalt"))
-    hot_pairs = s_salted.join(f_spread, cond, "inner").drop("_ssalt", "_fsalt")
+    hot_pairs = s_salted.drop("_stored_heavy").join(f_salted.drop("_stored_heavy"), cond, "inner").drop("_ssalt", "_fsalt")
     parts.append(hot_pairs)
     return reduce(DataFrame.unionByName, parts)
 
@@ -201,17 +203,19 @@ def _hot_key_rows(s_keyed, f_keyed, s_names, f_names, policy: SkewPolicy) -> lis
     names = [f"_k{i}" for i in range(len(s_names))]
     sample = (
         s_keyed.select(*s_names).sample(fraction=policy.sample_fraction, seed=policy.seed).toDF(*names)
+        .withColumn("_side", F.lit(1))
         .unionByName(
             f_keyed.select(*f_names).sample(fraction=policy.sample_fraction, seed=policy.seed + 1).toDF(*names)
+            .withColumn("_side", F.lit(-1))
         )
     )
     return (
         sample.groupBy(*names)
-        .count()
-        .where(F.col("count") >= policy.min_sampled_rows)
-        .orderBy(F.col("count").desc(), *names)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_side").alias("_lean"))
+        .where(F.col("_n") >= policy.min_sampled_rows)
+        .orderBy(F.col("_n").desc(), *names)
         .limit(policy.max_hot_keys)
-        .select(*names)
+        .select(*names, (F.col("_lean") >= 0).alias("_stored_heavy"))
         .collect()
     )
 

@@ -107,6 +107,16 @@ def test_hot_key_path_matches_plain_join(spark):
     assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
 
 
+def test_hot_key_heavy_on_either_side(spark):
+    # Key 0 is heavy in the feed only, key 1 in the stored rows only.
+    rows_s = [(0, "a", "b")] + [(1, f"s{i % 3}", "b") for i in range(40)] + [(2, "c", "d")]
+    rows_f = [(0, f"f{i % 4}", "b") for i in range(40)] + [(1, "s1", "b"), (3, "e", "f")]
+    s, f = stored(spark, rows_s), spark.createDataFrame(rows_f, SCHEMA)
+    plain = classify(s, f, ChangeSpec("k"), DAY1, skew=None)
+    salted = classify(s, f, ChangeSpec("k"), DAY1, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=10, salt_buckets=8))
+    assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
+
+
 def test_classification_plan_has_one_join_and_no_python(spark, sf01):
     from snaptrail.jobs import staff
 
