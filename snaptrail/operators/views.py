@@ -35,9 +35,13 @@ def _any_null(df: DataFrame, keys) -> Column:
 
 
 def unmatched_rows(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Rows of ``left`` whose key has no equal, non-NULL partner in ``right``."""
+    """Rows of ``left`` whose key has no equal, non-NULL partner in ``right``.
+
+    The right side contributes each key once: the distinct keys are reduced map-side before
+    the shuffle, so a key repeated many times on the right never crowds one task.
+    """
     null_key = _any_null(left, keys)
-    right_keys = right.select(*[col(k) for k in keys]).where(~_any_null(right, keys))
+    right_keys = right.select(*[col(k) for k in keys]).where(~_any_null(right, keys)).distinct()
     return left.where(null_key).unionByName(left.where(~null_key).join(right_keys, list(keys), "left_anti"))
 
 
