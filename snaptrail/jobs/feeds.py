@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaptrail.jobs.staff import STAFF_SPEC
 from snaptrail.operators.feeds import approx_distinct_keys, changed_share_per_date, key_quality_report
-from snaptrail.sources.csv_lines import DIRECTORY_SCHEMA, parse_csv_lines, quarantine_csv_lines
+from snaptrail.sources.csv_lines import DIRECTORY_SCHEMA, parse_csv_lines, quarantine_csv_lines, well_formed_csv_lines
 from snaptrail.sources.extracts import business_columns, files_that_count, read_table
 from snaptrail.sinks.tables import fresh_database, new_table_name
 
@@ -40,8 +40,16 @@ def directory_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed directory lines with a reason, written to their own table and read back."""
-    name = new_table_name(fresh_database(spark, "quarantine"), "directory_quarantine")
-    quarantine_csv_lines(read_table(spark, data_dir, "dir_lines"), DIRECTORY_SCHEMA).write.format("parquet").saveAsTable(name)
-    return spark.table(name)
+    """Malformed directory lines with a reason, written to their own table and read back.
+
+    The well-formed lines, parsed, go to a second table in the same database
+    (``directory_accepted``), which is what a load of the directory extracts takes as input.
+    """
+    database = fresh_database(spark, "quarantine")
+    lines = read_table(spark, data_dir, "dir_lines")
+    rejected = new_table_name(database, "directory_quarantine")
+    quarantine_csv_lines(lines, DIRECTORY_SCHEMA).write.format("parquet").saveAsTable(rejected)
+    accepted = new_table_name(database, "directory_accepted")
+    well_formed_csv_lines(lines, DIRECTORY_SCHEMA).write.format("parquet").saveAsTable(accepted)
+    return spark.table(rejected)
 

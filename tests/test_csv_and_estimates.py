@@ -131,3 +131,18 @@ def test_changed_share_close_to_exact(spark, sf01):
     assert set(got) == set(exact)
     for d, share in exact.items():
         assert abs(got[d] - share) <= max(0.1 * share, 0.001)
+
+
+def test_quarantine_and_accepted_lines_split_every_line(spark, sf01):
+    from snaptrail.sources.csv_lines import well_formed_csv_lines
+
+    lines = read_table(spark, sf01, "dir_lines")
+    non_empty = lines.where(F.regexp_replace("line", "\\r$", "") != "").count()
+    rejected = quarantine_csv_lines(lines, DIRECTORY_SCHEMA)
+    accepted = well_formed_csv_lines(lines, DIRECTORY_SCHEMA)
+    assert rejected.count() + accepted.count() == non_empty
+    assert accepted.join(rejected, ["file_name", "line_no"]).count() == 0
+    assert accepted.where(F.col("eid").isNull()).count() == 0
+    quarantined = feeds.directory_quarantine(spark, sf01)
+    assert quarantined.columns == ["file_name", "line_no", "line", "reason"]
+    assert quarantined.count() == rejected.count()
