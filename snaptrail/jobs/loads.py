@@ -8,6 +8,8 @@ never spans two loads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,22 +214,30 @@ def directory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spec_driven_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity of ``track_specs`` loaded from its own extracts, with its keys, ignored
-    columns and comparison mode read from the spec table at run time; one row per load."""
+    columns and comparison mode read from the spec table at run time; one row per load.
+
+    Entities are independent, so each one's dated loads are submitted from its own thread and
+    Spark runs them side by side; within an entity the dates still load strictly in order.
+    """
     specs = read_table(spark, data_dir, "track_specs").collect()
     feed_files = read_table(spark, data_dir, "feed_files")
     database = fresh_database(spark, "spec_loads")
-    rows = []
-    for s in sorted(specs, key=lambda r: r.entity):
+
+    def load_entity(s) -> list[tuple]:
         spec = ChangeSpec(tuple(s.key_cols), tuple(s.ignored_cols), s.compare)
         table = TrackedTable.in_database(database, s.entity, spec)
-        plan = load_plan(feed_files, s.entity)
-        for i, (feed_date, file_name) in enumerate(plan):
+        rows = []
+        for i, (feed_date, file_name) in enumerate(load_plan(feed_files, s.entity)):
             feed = _entity_extract(spark, data_dir, s.entity, file_name)
             result = initial_load(spark, table, feed, feed_date) if i == 0 else load(spark, table, feed, feed_date)
             c = result.counts
             rows.append((s.entity, feed_date, c["I"], c["U"], c["D"], c["N"], result.snapshot_rows))
+        return rows
+
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        per_entity = list(pool.map(load_entity, sorted(specs, key=lambda r: r.entity)))
     return spark.createDataFrame(
-        rows,
+        [row for rows in per_entity for row in rows],
         "entity STRING, feed_date STRING, n_i BIGINT, n_u BIGINT, n_d BIGINT, n_n BIGINT, snapshot_rows BIGINT",
     )
 
