@@ -18,7 +18,7 @@ from snaptrail.functions.stamping import stamp_change_metadata
 from snaptrail.jobs.staff import FIRST_DATE, FIRST_FILE, NEXT_DATE, NEXT_FILE, STAFF_SPEC
 from snaptrail.operators.classify import classify
 from snaptrail.operators.feeds import orphans
-from snaptrail.plans.load import LoadResult, TrackedTable, initial_load, load, try_load
+from snaptrail.plans.load import LoadResult, TrackedTable, initial_load, load, successive_loads, try_load
 from snaptrail.sinks.tables import create_history_table, create_snapshot_table, fresh_database, write_history_partition
 from snaptrail.sources.csv_lines import DIRECTORY_SCHEMA, parse_csv_lines
 from snaptrail.sources.extracts import extract, files_that_count, load_plan, read_table
@@ -78,14 +78,8 @@ def staff_daily_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay(spark: SparkSession, table: TrackedTable, feed_table: DataFrame, plan, first_load: bool = False) -> list[LoadResult]:
     """Load the ``(feed_date, file_name)`` plan in order; optionally the first is a first load."""
-    results = []
-    for i, (feed_date, file_name) in enumerate(plan):
-        feed = extract(feed_table, file_name)
-        if i == 0 and first_load:
-            results.append(initial_load(spark, table, feed, feed_date))
-        else:
-            results.append(load(spark, table, feed, feed_date))
-    return results
+    feeds = ((feed_date, extract(feed_table, file_name)) for feed_date, file_name in plan)
+    return successive_loads(spark, table, feeds, first_load=first_load)
 
 
 def _staff_replay(spark, data_dir) -> tuple[TrackedTable, list]:

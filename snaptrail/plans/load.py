@@ -205,10 +205,16 @@ def initial_load(spark, table: TrackedTable, feed: DataFrame, run_date: str) ->
     return load(spark, table, feed, run_date)
 
 
-def successive_loads(spark, table: TrackedTable, feeds, **kw) -> list[LoadResult]:
+def successive_loads(spark, table: TrackedTable, feeds, first_load: bool = False, **kw) -> list[LoadResult]:
     """Load ``(run_date, feed)`` pairs strictly in the given order; each sees the last one's state.
 
-    Each load reads the snapshot back from its table, so the lineage of one load never
-    reaches into the previous one.
+    With ``first_load`` the tables are created by the first pair's load. Each load reads the
+    snapshot back from its table, so the lineage of one load never reaches into the previous one.
     """
-    return [load(spark, table, feed, run_date, **kw) for run_date, feed in feeds]
+    results = []
+    for i, (run_date, feed) in enumerate(feeds):
+        if i == 0 and first_load:
+            results.append(initial_load(spark, table, feed, run_date))
+        else:
+            results.append(load(spark, table, feed, run_date, **kw))
+    return results

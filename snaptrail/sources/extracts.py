@@ -75,14 +75,3 @@ def load_plan(feed_files: DataFrame, entity: str) -> list[tuple[str, str]]:
     """
     rows = files_that_count(feed_files, entity).select("feed_date", "file_name").orderBy("feed_date").collect()
     return [(r.feed_date, r.file_name) for r in rows]
-
-
-def landing_order(feed_files: DataFrame, entity: str) -> list[tuple[str, str]]:
-    """``(feed_date, file_name)`` of every delivered file of an entity in arrival order."""
-    rows = (
-        feed_files.where(F.col("entity") == entity)
-        .orderBy("landed_at", "file_name")
-        .select("feed_date", "file_name")
-        .collect()
-    )
-    return [(r.feed_date, r.file_name) for r in rows]
