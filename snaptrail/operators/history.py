@@ -100,19 +100,30 @@ def reappearing_keys(history: DataFrame, keys) -> DataFrame:
     )
 
 
-def _row_sets_differ(left: DataFrame, right: DataFrame, keys, columns) -> DataFrame:
-    """Keys present on both sides whose sets of distinct rows (over ``columns``) differ."""
+def compare_row_sets(left: DataFrame, right: DataFrame, keys, columns, date_col: str | None = None) -> DataFrame:
+    """Per key, how the distinct rows of two sides compare over ``columns`` (keys included).
+
+    One union and two aggregations, both with map-side partial combine: ``in_left`` and
+    ``in_right`` tell whether the side has rows for the key, ``same_rows`` whether the two
+    sets of distinct rows are equal, and, with ``date_col``, ``left_date`` / ``right_date``
+    are each side's greatest date.
+    """
     cols = [col(c) for c in columns]
-    sides = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    date = col(date_col) if date_col else F.lit(None).cast("string")
+    none = F.lit(None).cast("string")
+    sides = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r"), date.alias("_ld"), none.alias("_rd")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"), none.alias("_ld"), date.alias("_rd"))
+    )
+    per_row = sides.groupBy(*cols).agg(
+        F.max("_l").alias("_l"), F.max("_r").alias("_r"), F.max("_ld").alias("_ld"), F.max("_rd").alias("_rd")
     )
-    per_row = sides.groupBy(*cols).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
-    per_key = per_row.groupBy(*[col(k) for k in keys]).agg(
-        F.min("_l").alias("_all_l"), F.min("_r").alias("_all_r"), F.max("_l").alias("_any_l"), F.max("_r").alias("_any_r")
+    return per_row.groupBy(*[col(k) for k in keys]).agg(
+        (F.max("_l") == 1).alias("in_left"),
+        (F.max("_r") == 1).alias("in_right"),
+        ((F.min("_l") == 1) & (F.min("_r") == 1)).alias("same_rows"),
+        F.max("_ld").alias("left_date"),
+        F.max("_rd").alias("right_date"),
     )
-    return per_key.where(
-        (F.col("_any_l") == 1) & (F.col("_any_r") == 1) & ((F.col("_all_l") == 0) | (F.col("_all_r") == 0))
-    ).select(*[col(k) for k in keys])
 
 
 def snapshot_history_consistency(snapshot: DataFrame, history: DataFrame, keys) -> DataFrame:
@@ -122,12 +133,13 @@ def snapshot_history_consistency(snapshot: DataFrame, history: DataFrame, keys)
     compared = [c for c in snapshot.columns if c != ROW_OPERN]
     live = state_at(history, keys).select(*[col(c) for c in compared])
     snap = snapshot.where(_keys_present(keys)).select(*[col(c) for c in compared])
-    live_keys = live.select(*[col(k) for k in keys]).distinct()
-    snap_keys = snap.select(*[col(k) for k in keys]).distinct()
-    only_live = live_keys.join(snap_keys, list(keys), "left_anti").withColumn("issue", F.lit("missing_in_snapshot"))
-    only_snap = snap_keys.join(live_keys, list(keys), "left_anti").withColumn("issue", F.lit("missing_in_history"))
-    differ = _row_sets_differ(snap, live, keys, compared).withColumn("issue", F.lit("values_differ"))
-    return only_live.unionByName(only_snap).unionByName(differ)
+    per_key = compare_row_sets(snap, live, keys, compared)
+    issue = (
+        F.when(~F.col("in_left"), F.lit("missing_in_snapshot"))
+        .when(~F.col("in_right"), F.lit("missing_in_history"))
+        .when(~F.col("same_rows"), F.lit("values_differ"))
+    )
+    return per_key.select(*[col(k) for k in keys], issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
 def changes_between(history: DataFrame, keys, old_date: str, new_date: str, compared) -> DataFrame:
@@ -138,20 +150,18 @@ def changes_between(history: DataFrame, keys, old_date: str, new_date: str, comp
     """
     old = state_at(history, keys, old_date)
     new = state_at(history, keys, new_date)
-    old_d = old.groupBy(*[col(k) for k in keys]).agg(F.max(REC_EFF_DT).alias("old_rec_eff_dt"))
-    new_d = new.groupBy(*[col(k) for k in keys]).agg(F.max(REC_EFF_DT).alias("new_rec_eff_dt"))
-    both = old_d.join(new_d, list(keys), "full_outer")
-    changed = _row_sets_differ(old, new, keys, [*keys, *compared]).withColumn("_changed", F.lit(True))
+    per_key = compare_row_sets(old, new, keys, [*keys, *compared], REC_EFF_DT)
     change = (
-        F.when(F.col("old_rec_eff_dt").isNull(), F.lit("added"))
-        .when(F.col("new_rec_eff_dt").isNull(), F.lit("removed"))
-        .when(F.col("_changed"), F.lit("changed"))
-    )
-    return (
-        both.join(changed, list(keys), "left")
-        .select(*[col(k) for k in keys], change.alias("change"), "old_rec_eff_dt", "new_rec_eff_dt")
-        .where(F.col("change").isNotNull())
+        F.when(~F.col("in_left"), F.lit("added"))
+        .when(~F.col("in_right"), F.lit("removed"))
+        .when(~F.col("same_rows"), F.lit("changed"))
     )
+    return per_key.select(
+        *[col(k) for k in keys],
+        change.alias("change"),
+        F.col("left_date").alias("old_rec_eff_dt"),
+        F.col("right_date").alias("new_rec_eff_dt"),
+    ).where(F.col("change").isNotNull())
 
 
 def duplicate_keys(table: DataFrame, keys) -> DataFrame:
@@ -174,6 +184,7 @@ def partitions_with_repeats(history: DataFrame) -> DataFrame:
 __all__ = [
     "change_counts_per_date",
     "changes_between",
+    "compare_row_sets",
     "duplicate_keys",
     "partitions_with_repeats",
     "reappearing_keys",
