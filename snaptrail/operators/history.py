@@ -32,13 +32,15 @@ def change_counts_per_date(history: DataFrame) -> DataFrame:
 
 
 def _latest_dates(history: DataFrame, keys) -> DataFrame:
-    """Per key: its latest date in ``history`` and whether a deletion sits on that date."""
-    per_day = history.groupBy(*[col(k) for k in keys], col(REC_EFF_DT)).agg(
-        F.max((F.col(ROW_OPERN) == DELETED).cast("int")).alias("_has_d")
+    """Per key: its latest date in ``history`` and whether a deletion sits on that date.
+
+    Structs compare field by field, so the greatest ``(date, is_deletion)`` of a key is its
+    latest date, flagged when any row of that date is a deletion: one aggregation.
+    """
+    latest = F.max(F.struct(col(REC_EFF_DT).alias("d"), (F.col(ROW_OPERN) == DELETED).cast("int").alias("x")))
+    return history.groupBy(*[col(k) for k in keys]).agg(latest.alias("_last")).select(
+        *[col(k) for k in keys], F.col("_last.d").alias("_last_date"), F.col("_last.x").alias("_last_has_d")
     )
-    return per_day.groupBy(*[col(k) for k in keys]).agg(
-        F.max(F.struct(col(REC_EFF_DT).alias("d"), F.col("_has_d").alias("x"))).alias("_last")
-    ).select(*[col(k) for k in keys], F.col("_last.d").alias("_last_date"), F.col("_last.x").alias("_last_has_d"))
 
 
 def state_at(history: DataFrame, keys, as_of: str | None = None) -> DataFrame:
