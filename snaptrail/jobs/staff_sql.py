@@ -229,15 +229,16 @@ SELECT eid, CASE WHEN old_d IS NULL THEN 'added' WHEN new_d IS NULL THEN 'remove
 FROM k WHERE old_d IS NULL OR new_d IS NULL OR eid IN (SELECT eid FROM diff)
 """
 STAFF_KEY_QUALITY_SQL = """
-WITH per_key AS (SELECT file_name, feed_date, eid, count(*) AS n FROM staff_feed GROUP BY ALL),
-k AS (SELECT file_name, feed_date, sum(n) AS n_rows, coalesce(sum(n) FILTER (WHERE eid IS NULL), 0) AS n_null_key,
+WITH per_key AS (SELECT file_name, eid, count(*) AS n FROM staff_feed GROUP BY ALL),
+k AS (SELECT file_name, sum(n) AS n_rows, coalesce(sum(n) FILTER (WHERE eid IS NULL), 0) AS n_null_key,
              count(eid) AS n_keys, count(*) FILTER (WHERE eid IS NOT NULL AND n > 1) AS n_dup_keys
       FROM per_key GROUP BY ALL),
-d AS (SELECT file_name, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM staff_feed) GROUP BY file_name)
-SELECT k.file_name, k.feed_date, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_null_key AS BIGINT) AS n_null_key,
+d AS (SELECT file_name, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM staff_feed) GROUP BY file_name),
+dates AS (SELECT file_name, max(feed_date) AS feed_date FROM staff_feed GROUP BY file_name)
+SELECT k.file_name, dates.feed_date, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_null_key AS BIGINT) AS n_null_key,
        CAST(n_keys AS BIGINT) AS n_keys, CAST(n_dup_keys AS BIGINT) AS n_dup_keys,
        CAST(n_rows - n_distinct AS BIGINT) AS n_repeated
-FROM k JOIN d USING (file_name)
+FROM k JOIN d USING (file_name) JOIN dates USING (file_name)
 """
 FEED_DELIVERY_ORDER_SQL = """
 WITH g AS (SELECT entity, feed_date, CAST(count(*) AS BIGINT) AS n_files, min(landed_at) AS first_landed,
