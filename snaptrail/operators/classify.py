@@ -23,7 +23,9 @@ row with every feed row on both paths; keys should be unique for a meaningful di
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +67,9 @@ class SkewPolicy:
     max_hot_keys: int = 10_000
     salt_buckets: int = 64
     seed: int = 17
+    #: Skip the sample when both inputs are known to read fewer bytes than this; below
+    #: Spark's own skew threshold (256 MiB) no task can be overloaded by one key.
+    min_input_bytes: int = 256 * 1024 * 1024
 
 
 DEFAULT_SKEW = SkewPolicy()
@@ -89,6 +94,7 @@ class _Sides:
         if REC_EFF_DT not in stored.columns:
             raise ValueError("stored rows need a rec_eff_dt column")
         self.spec = spec
+        self.stored_input, self.feed_input = stored, feed
         self.types = {f.name: f.dataType for f in stored.schema.fields}
         self.idx = {c: i for i, c in enumerate(self.business)}
         self.key_idx = [self.idx[k] for k in spec.keys]
@@ -158,7 +164,8 @@ def _paired_rows(sides: _Sides, skew: SkewPolicy | None) -> DataFrame:
         return reduce(DataFrame.unionByName, parts)
     s_names = [f"_s{i}" for i in sides.key_idx]
     f_names = [f"_f{i}" for i in sides.key_idx]
-    hot_rows = _hot_key_rows(s_keyed, f_keyed, s_names, f_names, skew)
+    small = _known_small(sides.stored_input, sides.feed_input, skew.min_input_bytes)
+    hot_rows = [] if small else _hot_key_rows(s_keyed, f_keyed, s_names, f_names, skew)
     if not hot_rows:
         parts.append(s_keyed.join(f_keyed, _pair_keys_equal(sides), "full_outer"))
         return reduce(DataFrame.unionByName, parts)
@@ -194,6 +201,25 @@ def _paired_rows(sides: _Sides, skew: SkewPolicy | None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _input_bytes(df: DataFrame) -> int | None:
+    """Bytes of the files ``df`` reads, when they are local files; None when unknown."""
+    total = 0
+    for uri in df.inputFiles():
+        parsed = urlparse(uri)
+        if parsed.scheme not in ("", "file"):
+            return None
+        try:
+            total += os.path.getsize(unquote(parsed.path))
+        except OSError:
+            return None
+    return total
+
+
+def _known_small(stored: DataFrame, feed: DataFrame, limit: int) -> bool:
+    sizes = [_input_bytes(stored), _input_bytes(feed)]
+    return all(n is not None for n in sizes) and sum(sizes) < limit
+
+
 def _hot_key_rows(s_keyed, f_keyed, s_names, f_names, policy: SkewPolicy) -> list:
     """Keys frequent enough in a seeded sample of either side to need splitting.
 

@@ -50,5 +50,5 @@ def test_classify_matches_brute_force(spark, stored, feed):
         spec = ChangeSpec("k", compare=compare)
         want = brute_force(stored, feed, compare)
         assert Counter(map(tuple, classify(s, f, spec, RUN).collect())) == want
-        salted = classify(s, f, spec, RUN, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=2, salt_buckets=3))
+        salted = classify(s, f, spec, RUN, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=2, salt_buckets=3, min_input_bytes=0))
         assert Counter(map(tuple, salted.collect())) == want

@@ -103,7 +103,7 @@ def test_hot_key_path_matches_plain_join(spark):
     rows_f = [(i % 3 if i % 11 else None, f"a{i % 4}", "b") for i in range(50)] + [(110 + i, "z", "c") for i in range(20)]
     s, f = stored(spark, rows_s), spark.createDataFrame(rows_f, SCHEMA)
     plain = classify(s, f, ChangeSpec("k"), DAY1, skew=None)
-    salted = classify(s, f, ChangeSpec("k"), DAY1, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=5, salt_buckets=4))
+    salted = classify(s, f, ChangeSpec("k"), DAY1, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=5, salt_buckets=4, min_input_bytes=0))
     assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
 
 
@@ -113,7 +113,7 @@ def test_hot_key_heavy_on_either_side(spark):
     rows_f = [(0, f"f{i % 4}", "b") for i in range(40)] + [(1, "s1", "b"), (3, "e", "f")]
     s, f = stored(spark, rows_s), spark.createDataFrame(rows_f, SCHEMA)
     plain = classify(s, f, ChangeSpec("k"), DAY1, skew=None)
-    salted = classify(s, f, ChangeSpec("k"), DAY1, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=10, salt_buckets=8))
+    salted = classify(s, f, ChangeSpec("k"), DAY1, skew=SkewPolicy(sample_fraction=1.0, min_sampled_rows=10, salt_buckets=8, min_input_bytes=0))
     assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
 
 
