@@ -190,7 +190,7 @@ FROM ({state_sql('2026-02-01')})
 """
 STAFF_VALIDITY_RANGES_SQL = f"""
 WITH h AS (SELECT * FROM staff_history WHERE eid IS NOT NULL),
-v AS (SELECT DISTINCT {', '.join(STAFF_BUSINESS)}, rec_eff_dt FROM h WHERE row_opern IN ('I', 'U'))
+v AS (SELECT {', '.join(STAFF_BUSINESS)}, rec_eff_dt FROM (SELECT DISTINCT * FROM h WHERE row_opern IN ('I', 'U')))
 SELECT {', '.join(f'v.{c}' for c in STAFF_BUSINESS)}, v.rec_eff_dt AS valid_from,
        (SELECT min(x.rec_eff_dt) FROM h x WHERE x.eid = v.eid AND x.rec_eff_dt > v.rec_eff_dt) AS valid_to
 FROM v

@@ -80,7 +80,8 @@ def validity_ranges(history: DataFrame, keys, valid_from="valid_from", valid_to=
         "_next", F.lead(REC_EFF_DT).over(Window.partitionBy(*[col(k) for k in keys]).orderBy(REC_EFF_DT))
     )
     business = [c for c in history.columns if c not in (ROW_OPERN, REC_EFF_DT)]
-    versions = h.where(F.col(ROW_OPERN).isin(INSERTED, UPDATED)).select(*[col(c) for c in business], col(REC_EFF_DT)).distinct()
+    # Exact repeats collapse over every column, the tag included, before the tag is dropped.
+    versions = h.where(F.col(ROW_OPERN).isin(INSERTED, UPDATED)).distinct().select(*[col(c) for c in business], col(REC_EFF_DT))
     return versions.join(nxt, [*keys, REC_EFF_DT], "inner").select(
         *[col(c) for c in business], F.col(REC_EFF_DT).alias(valid_from), F.col("_next").alias(valid_to)
     )

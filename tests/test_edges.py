@@ -257,3 +257,13 @@ def test_properties_with_unique_keys(spark):
         .where("v.row_opern <> 'D'").select("k", "v.a", "v.b", "v.rec_eff_dt")
     )
     assert Counter(map(tuple, latest.collect())) == Counter((r.k, r.a, r.b, r.rec_eff_dt) for r in snap.collect())
+
+
+def test_validity_ranges_keep_versions_that_differ_only_in_tag(spark):
+    from snaptrail.operators.history import validity_ranges
+
+    # Made-up history: the same values tagged I and U on one date, plus an exact repeat.
+    rows = [(1, "x", "I", "2024-01-01"), (1, "x", "U", "2024-01-01"), (1, "x", "U", "2024-01-01"), (1, "y", "D", "2024-01-05")]
+    history = spark.createDataFrame(rows, "k INT, a STRING, row_opern STRING, rec_eff_dt STRING")
+    got = sorted(tuple(r) for r in validity_ranges(history, ["k"]).collect())
+    assert got == [(1, "x", "2024-01-01", "2024-01-05"), (1, "x", "2024-01-01", "2024-01-05")]
