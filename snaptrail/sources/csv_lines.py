@@ -3,7 +3,8 @@
 The rules, applied to each stored line:
 
 * one trailing carriage return is removed; a line that is then empty gives no row;
-* fields are separated by commas outside double quotes;
+* fields are separated by commas outside double quotes; a quote opens quoting only at the
+  start of a field, and inside quotes a doubled quote stands for one quote;
 * a quoted field loses its quotes and a doubled quote inside it becomes one quote;
 * an unquoted empty field is NULL, a quoted empty field is the empty string;
 * fields map to the declared columns by position: missing fields are NULL, extra ones dropped;
@@ -30,10 +31,12 @@ DIRECTORY_SCHEMA = T.StructType(
     ]
 )
 
-# One field and the comma after it: a quoted field (doubled quotes allowed inside), a quote
-# that is never closed (the rest of the line is inside it), or a run of non-commas. A comma is
-# appended to each line so that every field ends with one.
-_FIELD = r'("(?:[^"]|"")*"|"(?:[^"]|"")*(?=,\z)|[^,]*),'
+# One field and the comma after it. A field that starts with a quote runs, commas included, to
+# the first quote that is not part of a doubled pair, then on to the next comma (characters
+# after the closing quote are plain text); if that quote never comes, the field runs to the
+# end of the line. Any other field is a run of non-commas. A comma is appended to each line
+# so that every field ends with one.
+_FIELD = r'("(?:[^"]|"")*"(?!")[^,]*|"(?:[^"]|"")*(?=,\z)|[^,]*),'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 

@@ -146,3 +146,25 @@ def test_quarantine_and_accepted_lines_split_every_line(spark, sf01):
     quarantined = feeds.directory_quarantine(spark, sf01)
     assert quarantined.columns == ["file_name", "line_no", "line", "reason"]
     assert quarantined.count() == rejected.count()
+
+
+def test_parse_matches_python_rules_on_random_lines(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines drawn from the characters that matter to the splitter.
+    line = st.text(alphabet='a1,"- \ré', max_size=24)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(line, min_size=1, max_size=40))
+    def check(lines):
+        df = spark.createDataFrame([("f", i, s) for i, s in enumerate(lines)], "file_name STRING, line_no BIGINT, line STRING")
+        got = {r.line_no: tuple(r)[2:] for r in parse_csv_lines(df, DIRECTORY_SCHEMA).collect()}
+        want = {}
+        for i, s in enumerate(lines):
+            parsed = python_parse(s)
+            if parsed is not None:
+                want[i] = parsed[1]
+        assert got == want
+
+    check()
