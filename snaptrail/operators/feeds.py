@@ -16,21 +16,28 @@ def key_quality_report(feed_table: DataFrame, key: str, file_col: str = "file_na
 
     One row per file; its ``feed_date`` is the greatest one its rows carry (a file describes
     one date, so normally the only one). ``n_repeated`` is the row count minus the number of
-    distinct rows. Rows are first reduced
-    to distinct rows with their multiplicity, then to keys, then to files; every step is an
-    aggregation with map-side partial combine, so a very large file needs no single task.
+    distinct rows. Both counts come from aggregations with map-side partial combine (one over
+    the key column, one over whole rows), so a very large file needs no single task.
     """
-    per_row = feed_table.groupBy(*[col(c) for c in feed_table.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(col(file_col), col(key)).agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.max(col(date_col)).alias("_date")
+    per_key = feed_table.groupBy(col(file_col), col(key)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(col(date_col)).alias("_date")
     )
-    return per_key.groupBy(col(file_col)).agg(
+    keys = per_key.groupBy(col(file_col)).agg(
         F.max("_date").alias(date_col),
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(col(key).isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("n_null_key"),
         F.count_if(col(key).isNotNull()).cast("bigint").alias("n_keys"),
         F.count_if(col(key).isNotNull() & (F.col("_rows") > 1)).cast("bigint").alias("n_dup_keys"),
-        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("n_repeated"),
+    )
+    distinct_rows = (
+        feed_table.groupBy(*[col(c) for c in feed_table.columns])
+        .agg(F.lit(1).alias("_one"))
+        .groupBy(col(file_col))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_distinct"))
+    )
+    return keys.join(distinct_rows, file_col).select(
+        file_col, date_col, "n_rows", "n_null_key", "n_keys", "n_dup_keys",
+        (F.col("n_rows") - F.col("_distinct")).alias("n_repeated"),
     )
 
 
