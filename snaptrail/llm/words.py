@@ -32,6 +32,8 @@ def _table(keeps: str) -> np.ndarray:
 NONSPACE = _table("nonspace")
 #: Words are runs of ASCII letters, digits and any non-ASCII characters; A-Z become lower case.
 ALNUM = _table("alnum")
+#: Words are runs without white space, as written.
+CASED = np.where(NONSPACE == SPACE, SPACE, np.arange(256)).astype(np.uint8)
 
 
 @dataclass
