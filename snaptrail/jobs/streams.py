@@ -20,9 +20,10 @@ from snaptrail.streaming.file_loads import create_load_log, file_loader, run_fil
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of ``<data_dir>/<name>.parquet`` as a stream source, schema declared up front."""
+    """``<data_dir>/<name>.parquet`` as a stream source, schema declared up front."""
     schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    # As a pattern the path stands for a single file as well as for a folder of part files.
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def _database_of(table: TrackedTable) -> str:

@@ -13,19 +13,17 @@ yes        yes      false   U    feed          run date
 yes        yes      true    N    stored        stored date
 =========  =======  ======  ===  ============  ============
 
-Rows with a NULL in any key never match. They skip the join and are tagged directly, so a
-large number of NULL keys cannot pile up in the one task that hashes NULL. A key that holds a
-large share of the rows (found from a seeded sample) is split off and joined on
-``(key, salt)``: the side with more rows of that key is spread over the salt buckets and the
-other side is copied into each, so no single task sees the whole hot key. Duplicate keys pair every stored
-row with every feed row on both paths; keys should be unique for a meaningful dimension.
+Rows with a NULL in any key never match; a hash of the row spreads them over the join's tasks. A
+key that holds a large share of the rows (found from a seeded sample of the key columns) is split
+over salt buckets: the side with more rows of it is spread, and the other side is copied into
+each bucket, so no single task sees the whole key. Copies that find no partner in their bucket
+are dropped, as they have partners in others. Duplicate keys pair every stored row with every
+feed row; keys should be unique for a meaningful dimension.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,22 +52,16 @@ TAG = ROW_OPERN
 class SkewPolicy:
     """How hot keys are found and split.
 
-    A key is hot when it appears at least ``min_sampled_rows`` times in a seeded
-    ``sample_fraction`` sample of either side; the ``max_hot_keys`` most frequent hot keys are
-    broadcast, which bounds the broadcast size. With the defaults a key needs roughly
-    ``min_sampled_rows / sample_fraction`` = 200,000 rows to be treated as hot. Hot keys are
-    joined on ``(key, salt)`` with ``salt_buckets`` buckets; the heavier side of each key
-    (by sampled rows) is spread and the lighter side copied.
+    A key is hot when it has at least ``min_sampled_rows`` rows in a seeded ``sample_fraction``
+    sample of both sides, and more than half a shuffle partition's share of that sample. So there
+    are never more hot keys than twice the shuffle partitions, which bounds the table of them that
+    is broadcast. Their rows are dealt over ``salt_buckets`` buckets.
     """
 
     sample_fraction: float = 1e-4
     min_sampled_rows: int = 20
-    max_hot_keys: int = 10_000
     salt_buckets: int = 64
     seed: int = 17
-    #: Skip the sample when both inputs are known to read fewer bytes than this; below
-    #: Spark's own skew threshold (256 MiB) no task can be overloaded by one key.
-    min_input_bytes: int = 256 * 1024 * 1024
 
 
 DEFAULT_SKEW = SkewPolicy()
@@ -94,7 +86,6 @@ class _Sides:
         if REC_EFF_DT not in stored.columns:
             raise ValueError("stored rows need a rec_eff_dt column")
         self.spec = spec
-        self.stored_input, self.feed_input = stored, feed
         self.types = {f.name: f.dataType for f in stored.schema.fields}
         self.idx = {c: i for i, c in enumerate(self.business)}
         self.key_idx = [self.idx[k] for k in spec.keys]
@@ -121,23 +112,6 @@ class _Sides:
     def f_keys(self):
         return [F.col(f"_f{i}") for i in self.key_idx]
 
-    def null_stored_side(self) -> list[Column]:
-        return [F.lit(None).cast(self.types[c]).alias(f"_s{i}") for i, c in enumerate(self.business)] + [
-            F.lit(None).cast("string").alias("_sdt"),
-            F.lit(None).cast("boolean").alias("_sp"),
-        ]
-
-    def null_feed_side(self) -> list[Column]:
-        return [F.lit(None).cast(self.types[c]).alias(f"_f{i}") for i, c in enumerate(self.business)] + [
-            F.lit(None).cast("boolean").alias("_fp"),
-        ]
-
-    def stored_only(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) for c in self.stored.columns], *self.null_feed_side())
-
-    def feed_only(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.null_stored_side(), *[F.col(c) for c in self.feed.columns])
-
     def same(self) -> Column:
         """Pair equality on the tracked columns, by values or by the legacy hash."""
         if self.spec.compare == COMPARE_MD5:
@@ -154,96 +128,54 @@ def _pair_keys_equal(sides: _Sides) -> Column:
 
 def _paired_rows(sides: _Sides, skew: SkewPolicy | None) -> DataFrame:
     """All stored and feed rows, side by side where their keys match."""
-    s, f = sides.stored, sides.feed
-    s_null, f_null = _any_null(sides.s_keys()), _any_null(sides.f_keys())
-    parts = [sides.stored_only(s.where(s_null)), sides.feed_only(f.where(f_null))]
-    s_keyed, f_keyed = s.where(~s_null), f.where(~f_null)
-
-    if skew is None:
-        parts.append(s_keyed.join(f_keyed, _pair_keys_equal(sides), "full_outer"))
-        return reduce(DataFrame.unionByName, parts)
-    s_names = [f"_s{i}" for i in sides.key_idx]
-    f_names = [f"_f{i}" for i in sides.key_idx]
-    small = _known_small(sides.stored_input, sides.feed_input, skew.min_input_bytes)
-    hot_rows = [] if small else _hot_key_rows(s_keyed, f_keyed, s_names, f_names, skew)
-    if not hot_rows:
-        parts.append(s_keyed.join(f_keyed, _pair_keys_equal(sides), "full_outer"))
-        return reduce(DataFrame.unionByName, parts)
-    key_schema = T.StructType(
-        [T.StructField(n, s_keyed.schema[n].dataType) for n in s_names] + [T.StructField("_stored_heavy", T.BooleanType())]
-    )
-    hot = s_keyed.sparkSession.createDataFrame(hot_rows, key_schema)
-    hot_s = F.broadcast(hot)
-    hot_f = F.broadcast(hot.toDF(*f_names, "_stored_heavy"))
-
-    s_cold = s_keyed.join(hot_s, s_names, "left_anti")
-    f_cold = f_keyed.join(hot_f, f_names, "left_anti")
-    parts.append(s_cold.join(f_cold, _pair_keys_equal(sides), "full_outer"))
-
-    s_hot = s_keyed.join(hot_s, s_names, "inner")
-    f_hot = f_keyed.join(hot_f, f_names, "inner")
-    # Which hot keys occur on each side: partial aggregation keeps this cheap, and the
-    # result is bounded by the hot key table.
-    s_hot_keys = F.broadcast(s_hot.select(*s_names).distinct().toDF(*f_names))
-    f_hot_keys = F.broadcast(f_hot.select(*f_names).distinct().toDF(*s_names))
-    parts.append(sides.stored_only(s_hot.drop("_stored_heavy").join(f_hot_keys, s_names, "left_anti")))
-    parts.append(sides.feed_only(f_hot.drop("_stored_heavy").join(s_hot_keys, f_names, "left_anti")))
-
-    # Per hot key, the side with more sampled rows is spread over the salt buckets and the
-    # other side is copied into every bucket, so the copies are of the lighter side.
-    every = F.sequence(F.lit(0), F.lit(skew.salt_buckets - 1))
-    one = F.array(F.floor(F.rand(skew.seed) * skew.salt_buckets).cast("int"))
-    s_salted = s_hot.withColumn("_ssalt", F.explode(F.when(F.col("_stored_heavy"), one).otherwise(every)))
-    f_salted = f_hot.withColumn("_fsalt", F.explode(F.when(F.col("_stored_heavy"), every).otherwise(one)))
-    cond = _pair_keys_equal(sides) & (F.col("_ssalt") == F.col("_fsalt"))
-    hot_pairs = s_salted.drop("_stored_heavy").join(f_salted.drop("_stored_heavy"), cond, "inner").drop("_ssalt", "_fsalt")
-    parts.append(hot_pairs)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _input_bytes(df: DataFrame) -> int | None:
-    """Bytes of the files ``df`` reads, when they are local files; None when unknown."""
-    total = 0
-    for uri in df.inputFiles():
-        parsed = urlparse(uri)
-        if parsed.scheme not in ("", "file"):
-            return None
-        try:
-            total += os.path.getsize(unquote(parsed.path))
-        except OSError:
-            return None
-    return total
-
-
-def _known_small(stored: DataFrame, feed: DataFrame, limit: int) -> bool:
-    sizes = [_input_bytes(stored), _input_bytes(feed)]
-    return all(n is not None for n in sizes) and sum(sizes) < limit
-
-
-def _hot_key_rows(s_keyed, f_keyed, s_names, f_names, policy: SkewPolicy) -> list:
-    """Keys frequent enough in a seeded sample of either side to need splitting.
-
-    Only key columns are scanned. At most ``policy.max_hot_keys`` keys come back to the
-    driver, which bounds both the collected list and the table broadcast from it.
-    """
+    s_names, f_names = ([f"_{side}{i}" for i in sides.key_idx] for side in "sf")
+    buckets = (skew or DEFAULT_SKEW).salt_buckets
+    hot = _hot_keys(sides, s_names, f_names, skew) if skew else []
+    s = _salted(sides.stored, s_names, "_s", hot, buckets, copied=lambda row: row["feed"] > row["stored"] > 0)
+    f = _salted(sides.feed, f_names, "_f", hot, buckets, copied=lambda row: row["stored"] >= row["feed"] > 0)
+    pairs = s.join(f, _pair_keys_equal(sides) & (F.col("_ssalt") == F.col("_fsalt")), "full_outer")
+    if hot:
+        lone_copy = (F.col("_scopy") & F.col("_fp").isNull()) | (F.col("_fcopy") & F.col("_sp").isNull())
+        pairs = pairs.where(~F.coalesce(lone_copy, F.lit(False)))
+    return pairs
+
+
+def _salted(rows: DataFrame, names: list[str], side: str, hot: list[dict], buckets: int, copied) -> DataFrame:
+    """``rows`` with a salt: 0, or a hash of the row where a key is NULL or hot; copied keys get a row for each bucket."""
+    hashed = [F.col(f.name) for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]
+    own = F.pmod(F.xxhash64(*hashed), F.lit(buckets)).cast("int")
+    no_key = _any_null([F.col(n) for n in names])
+    if not hot:
+        return rows.withColumn(f"{side}salt", F.when(no_key, own).otherwise(0))
+    schema = T.StructType([T.StructField(n, rows.schema[n].dataType) for n in names] + [T.StructField(f"{side}copy", T.BooleanType())])
+    table = rows.sparkSession.createDataFrame([(*row["keys"], bool(copied(row))) for row in hot], schema)
+    marked = rows.join(F.broadcast(table), names, "left")
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    spread = no_key | F.col(f"{side}copy").isNotNull()
+    salts = F.when(F.col(f"{side}copy"), every).otherwise(F.array(F.when(spread, own).otherwise(0)))
+    return marked.withColumn(f"{side}salt", F.explode(salts))
+
+
+def _hot_keys(sides: _Sides, s_names: list[str], f_names: list[str], policy: SkewPolicy) -> list[dict]:
+    """Hot keys with the exact number of their rows on each side. Only key columns are read."""
     names = [f"_k{i}" for i in range(len(s_names))]
-    sample = (
-        s_keyed.select(*s_names).sample(fraction=policy.sample_fraction, seed=policy.seed).toDF(*names)
-        .withColumn("_side", F.lit(1))
-        .unionByName(
-            f_keyed.select(*f_names).sample(fraction=policy.sample_fraction, seed=policy.seed + 1).toDF(*names)
-            .withColumn("_side", F.lit(-1))
-        )
-    )
-    return (
-        sample.groupBy(*names)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_side").alias("_lean"))
-        .where(F.col("_n") >= policy.min_sampled_rows)
-        .orderBy(F.col("_n").desc(), *names)
-        .limit(policy.max_hot_keys)
-        .select(*names, (F.col("_lean") >= 0).alias("_stored_heavy"))
-        .collect()
-    )
+    keys = [
+        rows.select(*own).toDF(*names).where(~_any_null([F.col(n) for n in names])).withColumn("_stored", F.lit(stored))
+        for rows, own, stored in ((sides.stored, s_names, 1), (sides.feed, f_names, 0))
+    ]
+    sample = keys[0].sample(fraction=policy.sample_fraction, seed=policy.seed).union(keys[1].sample(fraction=policy.sample_fraction, seed=policy.seed + 1))
+    columns = [F.col(n) for n in names]
+    spark = sample.sparkSession
+    most = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = sample.groupingSets([columns, []], *columns).agg(F.count("*").alias("_n"), F.grouping_id().alias("_all"))
+    # The sum over all keys comes first; at most ``most`` keys can be above the share asked for.
+    top = counted.where(F.col("_n") >= policy.min_sampled_rows).orderBy(F.desc("_all"), F.desc("_n"), *names).limit(most + 1).collect()
+    found = [tuple(row[n] for n in names) for row in top[1:] if row["_n"] * most > top[0]["_n"]]
+    if not found:
+        return []
+    hot = F.broadcast(spark.createDataFrame(found, sample.select(*names).schema))
+    exact = keys[0].union(keys[1]).join(hot, names).groupBy(*names).agg(F.sum("_stored").alias("stored"), F.count("*").alias("_n"))
+    return [{"keys": tuple(row[n] for n in names), "stored": row["stored"], "feed": row["_n"] - row["stored"]} for row in exact.collect()]
 
 
 def classify(

@@ -3,8 +3,10 @@
 A load runs in this order, and the order is what makes it safe to retry:
 
 1. Check the feed's columns against the snapshot's business columns (nothing written on error).
-2. If the snapshot is empty but staging holds rows, a previous run stopped between replacing
-   the snapshot and finishing: restore the snapshot from staging first.
+2. If staging was written for this very source and date but the snapshot doesn't name them, a
+   previous run of this load stopped while it replaced the snapshot: replace it from staging
+   again and finish. If the snapshot is empty but staging holds rows of another load, restore
+   the snapshot from staging first.
 3. Refuse a run date earlier than the latest history date (nothing written).
 4. Classify the feed against the snapshot once; an empty snapshot makes every row an insert.
 5. For a run date that history already holds, go ahead only if the new change set is empty or
@@ -111,10 +113,34 @@ def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _recorded_source(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return props.get(SOURCE_PROPERTY), props.get(DATE_PROPERTY)
+
+
+def record_source(spark: SparkSession, name: str, source: str, run_date: str) -> None:
+    """Notes on a table which delivered file and date its rows come from."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{_sql_text(source)}', '{DATE_PROPERTY}' = '{run_date}')")
+
+
 def last_loaded_source(spark: SparkSession, table: TrackedTable) -> tuple[str | None, str | None]:
     """The file name and date of the last load that replaced the snapshot, if recorded."""
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table.snapshot}").collect()}
-    return props.get(SOURCE_PROPERTY), props.get(DATE_PROPERTY)
+    return _recorded_source(spark, table.snapshot)
+
+
+def _finish_stopped_swap(spark: SparkSession, table: TrackedTable, source: str, run_date: str) -> LoadResult | None:
+    """Completes a load of this source and date that stopped while it replaced the snapshot; None if there is none."""
+    this = (source, run_date)
+    if not table_exists(spark, table.staging) or _recorded_source(spark, table.staging) != this or last_loaded_source(spark, table) == this:
+        return None
+    replace_snapshot_from_staging(spark, table.staging, table.snapshot)
+    record_source(spark, table.snapshot, source, run_date)
+    counts = dict.fromkeys(TAGS, 0)
+    written = table.read_history(spark).where(F.col(REC_EFF_DT) == run_date)
+    kept = spark.table(table.staging).where(F.col(ROW_OPERN) == UNCHANGED)
+    for row in written.select(ROW_OPERN).union(kept.select(ROW_OPERN)).groupBy(ROW_OPERN).count().collect():
+        counts[row[0]] = row["count"]
+    return LoadResult(run_date=run_date, accepted=True, counts=counts)
 
 
 def _count_tags(rows: DataFrame, name: str, tags) -> tuple[DataFrame, Observation]:
@@ -146,12 +172,16 @@ def load(
 ) -> LoadResult:
     """Load one complete extract dated ``run_date`` (first or incremental load).
 
-    ``source`` names the delivered file; once the snapshot is replaced it is recorded on the
-    snapshot table (see :func:`last_loaded_source`), so a retry can tell the load finished.
+    ``source`` names the delivered file, or the date where it has no name. It is recorded on the
+    staging table before the snapshot is replaced and on the snapshot table after it (see
+    :func:`last_loaded_source`), so a retry can tell how far the load came.
     """
     check_run_date(run_date)
+    source = source or run_date
     stored_schema = spark.table(table.snapshot).schema
     check_feed_schema(feed, stored_schema)
+    if finished := _finish_stopped_swap(spark, table, source, run_date):
+        return finished
     stored = table.read_snapshot(spark)
     snapshot_empty = stored.isEmpty()
     if snapshot_empty and restore_interrupted_swap(spark, table, snapshot_empty):
@@ -179,12 +209,9 @@ def load(
         write_history_partition(spark, changes, table.history)
         staged, kept = _count_tags(next_snapshot(classified), f"kept_{run_date}", (UNCHANGED,))
         write_staging(spark, staged, table.staging, stored_schema.fieldNames())
+        record_source(spark, table.staging, source, run_date)
         replace_snapshot_from_staging(spark, table.staging, table.snapshot)
-        if source is not None:
-            spark.sql(
-                f"ALTER TABLE {table.snapshot} SET TBLPROPERTIES "
-                f"('{SOURCE_PROPERTY}' = '{_sql_text(source)}', '{DATE_PROPERTY}' = '{run_date}')"
-            )
+        record_source(spark, table.snapshot, source, run_date)
     finally:
         classified.unpersist()
     counts = {**{t: int(n) for t, n in changed.get.items()}, **{t: int(n) for t, n in kept.get.items()}}

@@ -36,7 +36,7 @@ DIRECTORY_SCHEMA = T.StructType(
 # after the closing quote are plain text); if that quote never comes, the field runs to the
 # end of the line. Any other field is a run of non-commas. A comma is appended to each line
 # so that every field ends with one.
-_FIELD = r'("(?:[^"]|"")*"(?!")[^,]*|"(?:[^"]|"")*(?=,\z)|[^,]*),'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|"[\s\S]*(?=,\z)|[^,]*+),'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -129,11 +129,12 @@ def well_formed_csv_lines(
     return good.select(*[F.col(c) for c in keep], *fields)
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType = DIRECTORY_SCHEMA) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType = DIRECTORY_SCHEMA, **options) -> DataFrame:
     """Read headerless CSV files under a declared schema with Spark's CSV reader.
 
     Quoted strings may hold commas and doubled quotes; malformed fields become NULL and the
-    row is kept. No schema is inferred and no header is expected.
+    row is kept. No schema is inferred and no header is expected. ``options`` go to the reader
+    and replace these settings where they name the same ones.
     """
     return (
         spark.read.schema(schema)
@@ -141,5 +142,6 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType = DIRECTO
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .options(**options)
         .csv(path)
     )

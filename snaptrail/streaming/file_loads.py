@@ -6,8 +6,9 @@ the files are loaded one at a time in landing order, each as one daily load that
 refused (stale date, conflicting rerun). Every outcome is appended to a load log table.
 
 Exactly once: the stream's checkpoint makes Spark hand over each batch until it commits, and
-a file already in the load log is skipped, so a batch replayed after a stop does not load a
-file twice.
+a file that the same batch already logged is skipped, so a batch replayed after a stop does not
+load a file twice. Rows that arrive for a file loaded by an earlier batch are an error: a file
+is one complete extract, and its missing keys were taken for deletions.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ def create_load_log(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({LOG_SCHEMA}) USING parquet")
 
 
-def _logged_files(spark: SparkSession, log_table: str) -> set[str]:
-    return {r.file_name for r in spark.table(log_table).select("file_name").collect()}
+def _logged_files(spark: SparkSession, log_table: str, names: list[str], batch_id: int) -> set[str]:
+    """Those of ``names`` that this batch has logged; an error if another batch has logged one."""
+    logged = spark.table(log_table).where(F.col("file_name").isin(names)).select("file_name", "batch_id").collect()
+    late = sorted({r.file_name for r in logged if r.batch_id != batch_id})
+    if late:
+        raise ValueError(f"rows arrived for files that an earlier batch loaded: {late}")
+    return {r.file_name for r in logged}
 
 
 def _stored_counts(spark: SparkSession, table: TrackedTable, feed_date: str) -> dict:
@@ -70,7 +76,7 @@ def file_loader(
                 .select("file_name", "feed_date")
                 .collect()
             )
-            done = _logged_files(spark, log_table)
+            done = _logged_files(spark, log_table, [row.file_name for row in ordered], batch_id)
             for row in ordered:
                 if row.file_name in done:
                     continue

@@ -138,8 +138,13 @@ def test_stream_matches_loads_in_landing_order(spark, sf01):
 
     log = {r.file_name: r for r in staff_stream_loads(spark, sf01).collect()}
     assert not log["staff_2026-03-09.parquet"].accepted
-    accepted = [f for f, r in log.items() if r.accepted]
-    assert len(accepted) == len(log) - sum(1 for r in log.values() if not r.accepted)
+    delivered = read_table(spark, sf01, "feed_files").where("entity = 'staff'").orderBy("landed_at", "file_name").collect()
+    assert log.keys() == {r.file_name for r in delivered}
+    latest = ""
+    for r in delivered:
+        # A file dated before the latest loaded one is stale; a corrected file for a loaded date differs from it.
+        assert log[r.file_name].accepted == (r.feed_date > latest), r.file_name
+        latest = max(latest, r.feed_date)
     first = log["staff_2026-03-02.parquet"]
     counts = Counter(r.row_opern for r in loads.staff_daily_load_history(spark, sf01).where(F.col("rec_eff_dt") == "2026-03-02").collect())
     assert (first.n_i, first.n_u, first.n_d) == (counts["I"], counts["U"], counts["D"])

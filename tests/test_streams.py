@@ -12,6 +12,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from snaptrail import ChangeSpec
@@ -67,8 +68,13 @@ def test_file_loads_run_each_file_once(spark):
     run_file_loads(spark.readStream.schema(FEED_SCHEMA).parquet(landing), loader, checkpoint)
     run_file_loads(spark.readStream.schema(FEED_SCHEMA).parquet(landing), loader, checkpoint)
 
-    # Handing the same rows over again, as a replayed batch would, loads nothing twice.
-    loader(spark.read.schema(FEED_SCHEMA).parquet(landing), 99)
+    # Handing the same rows over again, as a replayed batch would, loads nothing twice; rows of
+    # a loaded file in another batch are an error.
+    arrived = spark.read.schema(FEED_SCHEMA).parquet(landing)
+    loader(arrived.where("file_name = 'd1.parquet'"), 0)
+    loader(arrived.where("file_name != 'd1.parquet'"), 1)
+    with pytest.raises(ValueError, match="d1.parquet"):
+        loader(arrived, 99)
     outcomes = {r.file_name: (r.accepted, r.n_i, r.n_u, r.n_d) for r in spark.table(log).collect()}
     assert outcomes == {"d1.parquet": (True, 2, 0, 0), "d2.parquet": (True, 1, 1, 1), "d0.parquet": (False, 0, 0, 0)}
     assert spark.table(log).count() == 3
