@@ -125,7 +125,8 @@ def staff_org_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_rekey_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted and inserted rows with identical tracked values: probably an edited eid."""
-    return reports.rekey_candidates(_classified(spark, data_dir), STAFF_SPEC)
+    stored, feed = staff_inputs(spark, data_dir)
+    return reports.rekey_candidates(stored, feed, STAFF_SPEC)
 
 
 def staff_cosmetic_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def change_counts_per_date(history: DataFrame) -> DataFrame:
     )
 
 
-def _latest_dates(history: DataFrame, keys) -> DataFrame:
+def latest_dates(history: DataFrame, keys) -> DataFrame:
     """Per key: its latest date in ``history`` and whether a deletion sits on that date.
 
     Structs compare field by field, so the greatest ``(date, is_deletion)`` of a key is its
@@ -52,7 +52,7 @@ def state_at(history: DataFrame, keys, as_of: str | None = None) -> DataFrame:
     h = history.where(_keys_present(keys))
     if as_of is not None:
         h = h.where(F.col(REC_EFF_DT) <= as_of)
-    live = _latest_dates(h, keys).where(F.col("_last_has_d") == 0)
+    live = latest_dates(h, keys).where(F.col("_last_has_d") == 0)
     rows = h.join(
         live.select(*[col(k) for k in keys], F.col("_last_date").alias(REC_EFF_DT)),
         [*keys, REC_EFF_DT],
@@ -117,6 +117,11 @@ def compare_row_sets(left: DataFrame, right: DataFrame, keys, columns, date_col:
     sides = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r"), date.alias("_ld"), none.alias("_rd")).unionByName(
         right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"), none.alias("_ld"), date.alias("_rd"))
     )
+    return _compare_marked(sides, keys, cols)
+
+
+def _compare_marked(sides: DataFrame, keys, cols) -> DataFrame:
+    """The comparison per key of rows that carry the sides they belong to and their dates there."""
     per_row = sides.groupBy(*cols).agg(
         F.max("_l").alias("_l"), F.max("_r").alias("_r"), F.max("_ld").alias("_ld"), F.max("_rd").alias("_rd")
     )
@@ -149,11 +154,25 @@ def changes_between(history: DataFrame, keys, old_date: str, new_date: str, comp
     """Keys added, removed or changed between the states at two dates.
 
     ``compared`` are the columns whose row sets decide ``changed``. The state's date on each
-    side is reported as ``old_rec_eff_dt`` / ``new_rec_eff_dt`` (NULL when absent).
+    side is reported as ``old_rec_eff_dt`` / ``new_rec_eff_dt`` (NULL when absent). One
+    aggregation finds both dates of every key; keys with the same date on both sides did not
+    change, so only the rows of the others are compared.
     """
-    old = state_at(history, keys, old_date)
-    new = state_at(history, keys, new_date)
-    per_key = compare_row_sets(old, new, keys, [*keys, *compared], REC_EFF_DT)
+    h = history.where(_keys_present(keys) & (F.col(REC_EFF_DT) <= max(old_date, new_date)))
+    seen = F.struct(col(REC_EFF_DT).alias("d"), (F.col(ROW_OPERN) == DELETED).cast("int").alias("x"))
+    latest = h.groupBy(*[col(k) for k in keys]).agg(
+        *[F.max(F.when(F.col(REC_EFF_DT) <= day, seen)).alias(name) for name, day in (("_o", old_date), ("_n", new_date))]
+    )
+    live = latest.select(
+        *[col(k) for k in keys], *[F.when(F.col(f"{side}.x") == 0, F.col(f"{side}.d")).alias(f"{side}d") for side in ("_o", "_n")]
+    ).where(~F.col("_od").eqNullSafe(F.col("_nd")))
+    is_old, is_new = (F.col(REC_EFF_DT).eqNullSafe(F.col(day)) for day in ("_od", "_nd"))
+    sides = h.join(live, list(keys)).where(is_old | is_new).select(
+        *[col(c) for c in (*keys, *compared)],
+        is_old.cast("int").alias("_l"), is_new.cast("int").alias("_r"),
+        F.when(is_old, F.col("_od")).alias("_ld"), F.when(is_new, F.col("_nd")).alias("_rd"),
+    )
+    per_key = _compare_marked(sides, keys, [col(c) for c in (*keys, *compared)])
     change = (
         F.when(~F.col("in_left"), F.lit("added"))
         .when(~F.col("in_right"), F.lit("removed"))
@@ -189,6 +208,7 @@ __all__ = [
     "changes_between",
     "compare_row_sets",
     "duplicate_keys",
+    "latest_dates",
     "partitions_with_repeats",
     "reappearing_keys",
     "rebuild_snapshot",

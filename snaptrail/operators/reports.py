@@ -16,8 +16,8 @@ from snaptrail.functions.equality import null_safe_equal
 from snaptrail.functions.hashing import hash_of
 from snaptrail.functions.naming import col
 from snaptrail.functions.text import canonical
-from snaptrail.operators.views import matched_pairs
-from snaptrail.spec import COMPARE_VALUES, DELETED, INSERTED, REC_EFF_DT, ROW_OPERN, TAGS, ChangeSpec
+from snaptrail.operators.views import matched_pairs, unmatched_rows
+from snaptrail.spec import COMPARE_VALUES, REC_EFF_DT, ROW_OPERN, TAGS, ChangeSpec
 
 
 def _stack(pairs, name_col: str, value_col: str) -> Column:
@@ -127,21 +127,22 @@ def md5_missed_changes(stored: DataFrame, feed: DataFrame, spec: ChangeSpec) ->
     )
 
 
-def rekey_candidates(classified: DataFrame, spec: ChangeSpec, old_name="old_", new_name="new_") -> DataFrame:
+def rekey_candidates(stored: DataFrame, feed: DataFrame, spec: ChangeSpec, old_name="old_", new_name="new_") -> DataFrame:
     """Pairs of a deleted and an inserted row of one load with identical tracked values.
 
-    Such a pair is likely one entity whose key was edited. The join is on all tracked
-    columns with NULL equal to NULL; repeated rows give repeated pairs.
+    Such a pair is likely one entity whose key was edited. Only keys are compared to find the
+    deleted and inserted rows. The join is on all tracked columns with NULL equal to NULL;
+    repeated rows give repeated pairs.
     """
-    business = spec.business_columns(classified.columns)
+    business = spec.business_columns(stored.columns)
     tracked = spec.tracked_columns(business)
-    gone = classified.where(F.col(ROW_OPERN) == DELETED).select(
+    gone = unmatched_rows(stored.select(*[col(c) for c in business]), feed, spec.keys).select(
         *[col(k).alias(f"{old_name}{k}") for k in spec.keys], *[col(c).alias(f"_d{i}") for i, c in enumerate(tracked)]
     )
-    came = classified.where(F.col(ROW_OPERN) == INSERTED).select(
+    came = unmatched_rows(feed.select(*[col(c) for c in business]), stored, spec.keys).select(
         *[col(k).alias(f"{new_name}{k}") for k in spec.keys], *[col(c).alias(f"_i{i}") for i, c in enumerate(tracked)]
     )
-    types = {f.name: f.dataType for f in classified.schema.fields}
+    types = {f.name: f.dataType for f in stored.schema.fields}
     if not tracked:
         raise ValueError("rekey candidates need at least one tracked column")
     cond = reduce(

@@ -131,11 +131,15 @@ def history_dates(spark: SparkSession, history: str) -> list[str]:
 
 
 def copy_into_new_table(spark: SparkSession, rows: DataFrame, name: str, partitioned: bool) -> None:
-    """Create a snapshot-like (or, if ``partitioned``, history-like) table and fill it."""
+    """Create a snapshot-like (or, if ``partitioned``, history-like) table and fill it.
+
+    Rows of many dates are brought together by date first, in parts of an even size, so that
+    every date gets a few files and not one from each task.
+    """
     business = business_schema(rows.schema)
     if partitioned:
         create_history_table(spark, name, business)
-        write_history_partition(spark, rows, name)
+        write_history_partition(spark, rows.hint("rebalance", REC_EFF_DT), name)
     else:
         create_snapshot_table(spark, name, business)
         align_to_table(rows, spark.table(name).columns).write.insertInto(name, overwrite=True)
