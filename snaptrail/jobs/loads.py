@@ -19,6 +19,7 @@ from snaptrail.jobs.staff import FIRST_DATE, FIRST_FILE, NEXT_DATE, NEXT_FILE, S
 from snaptrail.operators.classify import classify
 from snaptrail.operators.feeds import orphans
 from snaptrail.plans.load import LoadResult, TrackedTable, initial_load, load, successive_loads, try_load
+from snaptrail.plans.restate import apply_delivery, history_changes, start_states
 from snaptrail.sinks.tables import create_history_table, create_snapshot_table, fresh_database, write_history_partition
 from snaptrail.sources.csv_lines import DIRECTORY_SCHEMA, parse_csv_lines
 from snaptrail.sources.extracts import extract, files_that_count, load_plan, read_table
@@ -140,6 +141,22 @@ def staff_stale_feed_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staff_late_and_corrected_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staff extract in the order of landing; late and corrected ones restate history from
+    their date on. For each file, the history rows whose number of copies it changed."""
+    table = staff_copies(spark, data_dir, "staff_restated")
+    states = fresh_database(spark, "staff_states")
+    start_states(spark, table, states)
+    feeds = read_table(spark, data_dir, "staff_feed")
+    delivered = read_table(spark, data_dir, "feed_files").where(F.col("entity") == "staff")
+    landed = delivered.join(feeds.select("file_name").distinct(), "file_name", "left_semi").orderBy("landed_at", "file_name")
+    extracts = {}
+    for row in landed.select("feed_date", "file_name").collect():
+        extracts[row.feed_date] = extract(feeds, row.file_name)
+        apply_delivery(spark, table, states, extracts, row.feed_date, row.file_name)
+    return history_changes(spark, states)
+
+
 def assign_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the assignment table on its composite key; the snapshot read back."""
     table = TrackedTable.in_database(fresh_database(spark, "assign_first"), "assign", ASSIGN_SPEC)

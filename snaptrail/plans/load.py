@@ -33,6 +33,7 @@ from snaptrail.functions.naming import align_to_table, col
 from snaptrail.functions.stamping import stamp_change_metadata
 from snaptrail.operators.classify import DEFAULT_SKEW, SkewPolicy, change_set, classify, next_snapshot
 from snaptrail.sinks.tables import (
+    add_missing_columns,
     bag_difference_is_empty,
     create_history_table,
     create_snapshot_table,
@@ -84,6 +85,15 @@ class TrackedTable:
         create_history_table(spark, self.history, business)
         return self
 
+    def widen(self, spark: SparkSession, feed: DataFrame) -> None:
+        """Give all tables the columns that a feed brings and they lack, NULL in every stored row.
+
+        Each table is looked at by itself, so a widening that was stopped halfway can be repeated.
+        """
+        for name in (self.snapshot, self.history, self.staging):
+            if table_exists(spark, name):
+                add_missing_columns(spark, name, feed.schema)
+
     def read_snapshot(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.snapshot)
 

@@ -103,6 +103,20 @@ def write_history_partition(spark: SparkSession, changes: DataFrame, history: st
     align_to_table(changes, spark.table(history).columns).write.insertInto(history, overwrite=True)
 
 
+def clear_history_date(spark: SparkSession, history: str, date: str) -> None:
+    """Overwrite one date of the history with no rows, for a restated load that changes nothing."""
+    columns = ", ".join(f"CAST(NULL AS {sql_type(f.dataType)})" for f in spark.table(history).schema.fields if f.name != REC_EFF_DT)
+    spark.sql(f"INSERT OVERWRITE TABLE {history} PARTITION ({REC_EFF_DT} = '{date}') SELECT {columns} WHERE false")
+
+
+def add_missing_columns(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that a table lacks; stored rows read NULL there, and no file is rewritten."""
+    held = set(spark.table(name).columns)
+    new = T.StructType([f for f in schema.fields if f.name not in held])
+    if new.fields:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_ddl(new)})")
+
+
 def write_staging(spark: SparkSession, next_snapshot: DataFrame, staging: str, columns) -> None:
     """Create or replace the staging table with the next snapshot, columns in snapshot order."""
     align_to_table(next_snapshot, columns).write.mode("overwrite").format("parquet").saveAsTable(staging)
