@@ -184,7 +184,7 @@ def assign_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assignments whose employee is missing from the same day's counting staff extract."""
     staff = read_table(spark, data_dir, "staff_feed")
     counting = files_that_count(read_table(spark, data_dir, "feed_files"), "staff").select("feed_date", "file_name")
-    staff_keys = staff.join(F.broadcast(counting), ["feed_date", "file_name"], "left_semi").select("feed_date", "eid")
+    staff_keys = staff.join(counting, ["feed_date", "file_name"], "left_semi").select("feed_date", "eid")
     assignments = read_table(spark, data_dir, "assign_feed").select("feed_date", "eid")
     return orphans(assignments, staff_keys, ["feed_date", "eid"])
 

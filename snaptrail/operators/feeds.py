@@ -76,12 +76,13 @@ def changed_share_per_date(
     an estimate whose only error is a fingerprint collision.
     """
     types = {f.name: f.dataType for f in feed_table.schema.fields}
-    counted = feed_table.join(F.broadcast(plan.select(date_col, file_col)), [date_col, file_col], "left_semi")
+    counted = feed_table.join(plan.select(date_col, file_col), [date_col, file_col], "left_semi")
     per_key = counted.where(col(key).isNotNull()).groupBy(date_col, key).agg(
         F.count(F.lit(1)).alias("_n"), F.first(_fingerprint(tracked, types)).alias("_fp")
     ).where(F.col("_n") == 1)
+    # One row per date, so numbering them takes no more than one small task.
     dates = plan.select(date_col).distinct().withColumn("_i", F.row_number().over(Window.orderBy(date_col)))
-    indexed = per_key.join(F.broadcast(dates), date_col)
+    indexed = per_key.join(dates, date_col)
     prev = indexed.select(F.col(key), (F.col("_i") + 1).alias("_i"), F.col("_fp").alias("_prev_fp"))
     pairs = indexed.join(prev, [key, "_i"])
     return pairs.groupBy(date_col).agg(

@@ -133,8 +133,9 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType = DIRECTO
     """Read headerless CSV files under a declared schema with Spark's CSV reader.
 
     Quoted strings may hold commas and doubled quotes; malformed fields become NULL and the
-    row is kept. No schema is inferred and no header is expected. ``options`` go to the reader
-    and replace these settings where they name the same ones.
+    row is kept. As in :func:`parse_csv_lines`, an unquoted empty field is NULL and a quoted one
+    the empty string. No schema is inferred and no header is expected. ``options`` go to the
+    reader and replace these settings where they name the same ones.
     """
     return (
         spark.read.schema(schema)
@@ -142,6 +143,8 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType = DIRECTO
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        # By default the reader takes both kinds of empty field for NULL; with a marker only missing values are.
+        .option("nullValue", "\0")
         .options(**options)
         .csv(path)
     )

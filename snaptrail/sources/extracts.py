@@ -48,21 +48,13 @@ def files_that_count(feed_files: DataFrame, entity: str | None = None) -> DataFr
         F.row_number().over(per_date.orderBy(F.col("landed_at").desc(), F.col("file_name").desc())).alias("_rank"),
     ).where(F.col("_rank") == 1)
     # Late: some file of the same entity with a later feed_date landed before this date's first file.
-    later = ff.select(
-        F.col("entity").alias("_e"), F.col("feed_date").alias("_d"), F.col("landed_at").alias("_l")
-    )
-    earliest_later = (
-        ranked.select("entity", "feed_date", "first_landed")
-        .join(later, (F.col("_e") == F.col("entity")) & (F.col("_d") > F.col("feed_date")), "left")
-        .groupBy("entity", "feed_date")
-        .agg(F.min("_l").alias("_later_landed"))
-    )
-    return ranked.join(earliest_later, ["entity", "feed_date"]).select(
+    later_dates = Window.partitionBy("entity").orderBy("feed_date").rowsBetween(1, Window.unboundedFollowing)
+    return ranked.select(
         "entity",
         "feed_date",
         "file_name",
         "n_files",
-        (F.coalesce(F.col("_later_landed") < F.col("first_landed"), F.lit(False))).alias("late"),
+        F.coalesce(F.min("first_landed").over(later_dates) < F.col("first_landed"), F.lit(False)).alias("late"),
         "landed_at",
     )
 

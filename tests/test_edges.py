@@ -35,7 +35,7 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_e1_only_ignored_column_changes(spark):
+def test_only_ignored_column_changes(spark):
     spec = ChangeSpec("k", ignored=("b",))
     same = classify(stored(spark, [(1, "x", "old")]), spark.createDataFrame([(1, "x", "new")], SCHEMA), spec, DAY1)
     assert rows_of(same) == [(1, "x", "old", "N", DAY0)]
@@ -44,30 +44,30 @@ def test_e1_only_ignored_column_changes(spark):
 
 
 @pytest.mark.parametrize("old,new", [((1, "x", None), (1, None, "x")), ((1, "x|y", "z"), (1, "x", "y|z"))])
-def test_e3_hash_collisions(spark, old, new):
+def test_hash_collisions(spark, old, new):
     s, f = stored(spark, [old]), spark.createDataFrame([new], SCHEMA)
     assert tags(classify(s, f, ChangeSpec("k"), DAY1)) == {"U": 1}
     assert tags(classify(s, f, ChangeSpec("k", compare="md5"), DAY1)) == {"N": 1}
 
 
-def test_e4_null_key_never_matches(spark):
+def test_null_key_never_matches(spark):
     out = classify(stored(spark, [(None, "x", "y")]), spark.createDataFrame([(None, "x", "y")], SCHEMA), ChangeSpec("k"), DAY1)
     assert tags(out) == {"D": 1, "I": 1}
 
 
-def test_e5_duplicate_keys_pair_every_row(spark):
+def test_duplicate_keys_pair_every_row(spark):
     rows = [(1, "x", "y"), (1, "p", "q")]
     out = classify(stored(spark, rows), spark.createDataFrame(rows, SCHEMA), ChangeSpec("k"), DAY1)
     assert tags(out) == {"N": 2, "U": 2}
 
 
-def test_e6_nothing_tracked(spark):
+def test_nothing_tracked(spark):
     s = stored(spark, [(1,), (2,)], "k INT")
     out = classify(s, spark.createDataFrame([(2,), (3,)], "k INT"), ChangeSpec("k"), DAY1)
     assert {(r.k, r.row_opern) for r in out.collect()} == {(1, "D"), (2, "N"), (3, "I")}
 
 
-def test_e7_awkward_column_names(spark):
+def test_awkward_column_names(spark):
     schema = "k INT, `hash` STRING, credit_history STRING, is_current STRING, `a.b` STRING"
     s = stored(spark, [(1, "h", "c", "i", "d")], schema)
     f = spark.createDataFrame([(1, "h", "c", "i", "changed")], schema)
@@ -132,44 +132,33 @@ def _table(spark, name, spec=ChangeSpec("k")):
     return TrackedTable.in_database(fresh_database(spark, "edge"), name, spec)
 
 
-def test_f1_employee_example(spark):
-    # Two made-up daily CSV extracts of an employee table.
+def test_csv_extracts_of_a_stock_list(spark):
+    # Made-up extracts of the articles on a shop's shelves, keyed by shelf and article number.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    day0 = [
-        '1,"Ari","1 Elm St, North","5550101"', '2,"Bo","2 Oak St, South","5550102"',
-        '3,"Cam","3 Ash St, East","5550103"', '4,"Dee","4 Fir St, West","5550104"',
-        '5,"Eli","5 Yew St, North","5550105"', '6,"Fen","6 Bay St, South","5550106"',
-    ]
-    day1 = [
-        '1,"Ari","1 Elm St, North","5550199"', '3,"Cam","30 Pine St, East","5550103"',
-        '4,"Dee","4 Fir St, West","5550104"', '5,"Eli","5 Yew St, North","5550105"',
-        '6,"Fen","6 Bay St, South","5550106"', '7,"Gil","7 Box St, West","5550107"',
-    ]
-    for name, lines in (("day0.csv", day0), ("day1.csv", day1)):
-        with open(os.path.join(folder, name), "w") as fh:
-            fh.write("\n".join(lines))
-    struct = T.StructType.fromDDL("eid INT, name STRING, address STRING, phone_num STRING")
-    table = _table(spark, "employee", ChangeSpec("eid"))
-    initial_load(spark, table, read_csv_feed(spark, os.path.join(folder, "day0.csv"), struct), DAY0)
-    load(spark, table, read_csv_feed(spark, os.path.join(folder, "day1.csv"), struct), DAY1)
-    snap = {r.eid: (r.row_opern, r.rec_eff_dt, r.phone_num, r.address) for r in table.read_snapshot(spark).collect()}
-    assert snap == {
-        1: ("U", DAY1, "5550199", "1 Elm St, North"),
-        3: ("U", DAY1, "5550103", "30 Pine St, East"),
-        4: ("N", DAY0, "5550104", "4 Fir St, West"),
-        5: ("N", DAY0, "5550105", "5 Yew St, North"),
-        6: ("N", DAY0, "5550106", "6 Bay St, South"),
-        7: ("I", DAY1, "5550107", "7 Box St, West"),
+    days = {
+        DAY0: ['B,10,"washer",100', 'A,11,"nut ""M4""",20', 'A,10,"bolt, short",500'],
+        DAY1: ['A,10,"bolt, short",550', 'C,7,,900', 'B,10,"washer",100'],
+        DAY2: ['C,7,"",900', 'A,11,"nut ""M4""",20', 'A,10,"bolt, short",550'],
     }
-    hist = Counter((r.eid, r.row_opern, r.rec_eff_dt) for r in table.read_history(spark).collect())
-    assert hist == Counter(
-        [(k, "I", DAY0) for k in range(1, 7)] + [(1, "U", DAY1), (3, "U", DAY1), (2, "D", DAY1), (7, "I", DAY1)]
-    )
-    deleted = table.read_history(spark).where("row_opern = 'D'").collect()[0]
-    assert (deleted.name, deleted.phone_num) == ("Bo", "5550102")
-
-
-def test_e2_key_returns_and_e9_rerun_and_e10_dates(spark):
+    struct = T.StructType.fromDDL("shelf STRING, article INT, label STRING, cents INT")
+    table = _table(spark, "stock", ChangeSpec(("shelf", "article")))
+    for day, lines in days.items():
+        path = os.path.join(folder, f"{day}.csv")
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines))
+        (initial_load if day == DAY0 else load)(spark, table, read_csv_feed(spark, path, struct), day)
+    bolt, nut, washer = ("A", 10, "bolt, short"), ("A", 11, 'nut "M4"', 20), ("B", 10, "washer", 100)
+    assert Counter(map(tuple, table.read_history(spark).collect())) == Counter([
+        (*bolt, 500, "I", DAY0), (*nut, "I", DAY0), (*washer, "I", DAY0),
+        (*bolt, 550, "U", DAY1), (*nut, "D", DAY1), ("C", 7, None, 900, "I", DAY1),
+        ("C", 7, "", 900, "U", DAY2), (*nut, "I", DAY2), (*washer, "D", DAY2),
+    ])
+    assert Counter(map(tuple, table.read_snapshot(spark).collect())) == Counter([
+        (*bolt, 550, "N", DAY1), (*nut, "I", DAY2), ("C", 7, "", 900, "U", DAY2),
+    ])
+
+
+def test_key_returns_and_rerun_and_dates(spark):
     table = _table(spark, "returns")
 
     def feed(rows):
@@ -178,24 +167,24 @@ def test_e2_key_returns_and_e9_rerun_and_e10_dates(spark):
     initial_load(spark, table, feed([(1, "x", "y"), (2, "p", "q")]), DAY0)
     load(spark, table, feed([(2, "p", "q")]), DAY1)
     before = Counter(map(tuple, table.read_history(spark).collect()))
-    # E9: the same feed and date again changes no history and tags everything N.
+    # The same feed and date again changes no history and tags everything N.
     load(spark, table, feed([(2, "p", "q")]), DAY1)
     assert Counter(map(tuple, table.read_history(spark).collect())) == before
     assert tags(table.read_snapshot(spark)) == {"N": 1}
-    # E10: a different feed for a loaded date, or an earlier date, is refused without writes.
+    # A different feed for a loaded date, or an earlier date, is refused without writes.
     with pytest.raises(LoadRefused):
         load(spark, table, feed([(2, "p", "CHANGED")]), DAY1)
     with pytest.raises(LoadRefused):
         load(spark, table, feed([(2, "p", "q")]), DAY0)
     assert Counter(map(tuple, table.read_history(spark).collect())) == before
-    # E2: key 1 comes back.
+    # Key 1 comes back.
     load(spark, table, feed([(1, "x", "y"), (2, "p", "q")]), DAY2)
     one = sorted((r.rec_eff_dt, r.row_opern) for r in table.read_history(spark).where("k = 1").collect())
     assert one == [(DAY0, "I"), (DAY1, "D"), (DAY2, "I")]
     assert history_dates(spark, table.history) == [DAY0, DAY1, DAY2]
 
 
-def test_e8_e14_schema_errors_write_nothing(spark):
+def test_schema_errors_write_nothing(spark):
     table = _table(spark, "drift")
     initial_load(spark, table, spark.createDataFrame([(1, "x", "y")], SCHEMA), DAY0)
     bad = [
@@ -213,21 +202,21 @@ def test_e8_e14_schema_errors_write_nothing(spark):
     assert tags(table.read_snapshot(spark)) == {"N": 1}
 
 
-def test_e11_empty_feed_deletes_everything(spark):
+def test_empty_feed_deletes_everything(spark):
     table = _table(spark, "empty")
     initial_load(spark, table, spark.createDataFrame([(1, "x", "y"), (2, "p", "q")], SCHEMA), DAY0)
     result = load(spark, table, spark.createDataFrame([], SCHEMA), DAY1)
     assert result.counts["D"] == 2 and table.read_snapshot(spark).count() == 0
 
 
-def test_e12_malformed_csv_lines(spark):
+def test_malformed_csv_lines(spark):
     schema = T.StructType.fromDDL("k BIGINT, a STRING, b STRING")
     lines = spark.createDataFrame([("f", 1, "bad,b,c"), ("f", 2, "4,only")], "file_name STRING, line_no BIGINT, line STRING")
     parsed = [tuple(r)[2:] for r in parse_csv_lines(lines, schema).orderBy("line_no").collect()]
     assert parsed == [(None, "b", "c"), (4, "only", None)]
 
 
-def test_e13_snapshot_restored_from_staging(spark):
+def test_snapshot_restored_from_staging(spark):
     table = _table(spark, "restart")
     initial_load(spark, table, spark.createDataFrame([(1, "x", "y")], SCHEMA), DAY0)
     load(spark, table, spark.createDataFrame([(1, "x", "z"), (2, "p", "q")], SCHEMA), DAY1)
