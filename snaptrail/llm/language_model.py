@@ -6,10 +6,11 @@ seen get a probability too. Every level of the trie holds contexts of one length
 contexts, rising pointers to their successors, the successors, and their smoothed probabilities
 as 16-bit steps. Levels are memory-mapped and searched context first, then successor.
 
-A known word's probability mixes its share of all tokens with the one its spelling gets from the
-trie. All unknown words count as one, with what the spellings of the known ones leave over.
-The words of a slice of texts are therefore sent once each to the task that counts them, with the
-texts that hold them, and come back as sums for every text.
+A word's probability mixes how often it follows the two words before it, how often it follows one,
+its share of all words, and the probability of its spelling, which the trie gives. Each mixes with
+the next by how much was seen, so a word never seen is scored by its spelling.
+Slices of texts send each row of words they hold once to the task that counts it, and get the counts
+over all texts back. No row of words, however common, takes more than one entry for each slice.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -26,18 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.llm.elias_fano import EliasFano
-from snaptrail.llm.storage import stored
-from snaptrail.llm.words import NONSPACE, SPACE, WordSlice, word_hashes, word_slices
+from snaptrail.llm.words import NONSPACE, SPACE, WordSlice, mix, range_hashes, word_hashes, word_slices
 
 ORDER = 6
 #: Stands for the end of a text; no word holds a line break.
 END = 10
-#: Hash of the end sign among those of words.
-_END_KEY = np.uint64(0x5DEECE66D5DEECE6)
+#: Hashes of the start and end signs among those of words.
+_START_KEY, _END_KEY = np.uint64(0x3C6EF372FE94F82B), np.uint64(0x5DEECE66D5DEECE6)
+_ROW_STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEPS, _FLOOR = 65535, -14.0
-#: Share of the probability that spelling decides; counts of whole words decide the rest.
-SPELLING = 0.2
-_SLICE_BYTES, _TOKENS_PER_SHARD = 2 << 20, 4_000_000
+#: So many words before a word have a say in its probability.
+CONTEXT = 2
+#: What a shorter context says weighs as much as so many occurrences of the longer one.
+PRIOR = 50.0
+#: Bytes of text whose rows of words are sent together, and for which one more task counts them.
+_SLICE_BYTES, _SHARD_BYTES = 8 << 20, 8 << 20
 _CACHE = 1 << 20
 
 
@@ -66,7 +71,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, times = np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
-            for words in word_slices(batch["text"], NONSPACE, _SLICE_BYTES):
+            for words in word_slices(batch["text"], NONSPACE):
                 _, first, repeats = np.unique(word_hashes(words), return_index=True, return_counts=True)
                 found, owner = _codes(words, first)
                 codes, which = np.unique(np.concatenate((codes, found, [np.uint64(_END_CODE)])), return_inverse=True)
@@ -166,63 +171,95 @@ class WordScorer:
         return scores
 
 
-_ROWS = "slice long, shard int, words binary, texts binary, repeats binary, learned binary, doc_ids array<long>, held_out array<boolean>, tokens array<long>"
-
-
 @lru_cache(maxsize=1)
 def _scorer(name: str, shared) -> WordScorer:
     return WordScorer(shared.value)
 
 
-def _word_rows(words: WordSlice, keys: np.ndarray, spelled: np.ndarray, learns: np.ndarray, shards: int) -> Iterator[tuple[int, list[bytes]]]:
-    """For each shard: its words with their spelling's probability and counts, and the texts and repeats of each."""
-    text = np.append(np.repeat(np.arange(len(words.counts)), words.counts), np.arange(len(words.counts)))
-    keys = np.append(keys, np.full(len(words.counts), _END_KEY))
-    order = np.lexsort((text, keys))
-    keys, text, spelled = keys[order], text[order], spelled[order]
-    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))
-    repeats = np.diff(np.append(first, len(keys)))
-    keys, text, spelled = keys[first], text[first], spelled[first]
-    word = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    learned, texts = np.add.reduceat(repeats * learns[text], word), np.diff(np.append(word, len(keys)))
-    shard = ((keys[word] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    for number in np.unique(shard).tolist():
-        a, b = np.searchsorted(shard, [number, number + 1])
-        part = slice(word[a], word[b] if b < len(word) else len(keys))
-        yield number, [np.stack((keys[word[a:b]], texts[a:b].astype(np.uint64) << np.uint64(32) | learned[a:b].astype(np.uint64), spelled[word[a:b]].view(np.uint64))).tobytes(), text[part].astype("<u4" if len(words.counts) > 65535 else "<u2").tobytes(), repeats[part].astype("<u4" if repeats.max() > 65535 else "<u2").tobytes()]
-
-
-def _count_words(rows: pa.Table, total: int) -> pa.Table:
-    """Adds up one shard's words; gives each slice, for its texts, the scores, the sums of log10(count + 0.5) and the known words."""
-    out: dict[str, list] = {name: [] for name in _COUNTED.names}
-    slices = rows.filter(pa.compute.is_valid(rows["words"]))
-    parts = [np.frombuffer(w, np.uint64).reshape(3, -1) for w in slices["words"].to_pylist()]
-    if parts:
-        joined = np.concatenate(parts, axis=1)
-        keys, first, which = np.unique(joined[0], return_index=True, return_inverse=True)
-        counts = np.bincount(which, (joined[1] & np.uint64(0xFFFFFFFF)).astype(float), len(keys))
-        stats, at = [int((counts > 0).sum()), float((10 ** joined[2].view(float)[first])[counts > 0].sum())], 0
-        for part, number, size, texts, repeats in zip(parts, slices["slice"].to_pylist(), slices["learned"].to_pylist(), slices["texts"].to_pylist(), slices["repeats"].to_pylist()):
-            own = counts[which[at : at + part.shape[1]]]
-            at += part.shape[1]
-            mixed = np.where(own > 0, np.log10((1 - SPELLING) * own / max(total, 1) + SPELLING * 10 ** part[2].view(float)), 0)
-            texts_of_word = (part[1] >> np.uint64(32)).astype(np.int64)
-            own, mixed = np.repeat(own, texts_of_word), np.repeat(mixed, texts_of_word)
-            size = int.from_bytes(size, "little")
-            kind = lambda data: np.frombuffer(data, "<u2" if len(data) == 2 * len(own) else "<u4").astype(np.int64)
-            text, times = kind(texts), kind(repeats)
-            sums = np.stack([np.bincount(text, times * values, size) for values in (mixed, np.log10(own + 0.5), own > 0)])
-            row, stats = [number, None, None, None, sums.tobytes(), *stats], [0, 0.0]
-            for name, value in zip(out, row):
-                out[name].append(value)
-    info = rows.filter(pa.compute.is_null(rows["words"]))
-    for row in info.select(["slice", "doc_ids", "held_out", "tokens"]).to_pylist():
-        for name in out:
-            out[name].append(row.get(name, 0 if name in ("kinds", "spelled") else None))
-    return pa.table(out, schema=_COUNTED)
-
-
-_COUNTED = pa.schema([("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("tokens", pa.list_(pa.int64())), ("sums", pa.binary()), ("kinds", pa.int64()), ("spelled", pa.float64())])
+def _hashes(words: WordSlice) -> np.ndarray:
+    """The hash of every word, some at a time to save memory."""
+    found = [np.zeros(0, np.uint64)]
+    for at in range(0, len(words.starts), 100_000):
+        starts, ends = words.starts[at : at + 100_000], words.ends[at : at + 100_000]
+        found.append(range_hashes(words.data[starts[0] : ends[-1]], starts - starts[0], ends - starts[0]))
+    return np.concatenate(found)
+
+
+@dataclass
+class Tokens:
+    """The words of a slice of texts, each text between a start and an end sign.
+
+    ``keys[asked[n]]`` names each token with the n tokens before it; ``keys`` is rising. The lowest
+    bit marks single tokens that count as words.
+    """
+
+    text: np.ndarray
+    place: np.ndarray
+    keys: np.ndarray
+    asked: np.ndarray
+
+
+def _tokens(words: WordSlice, hashes: np.ndarray) -> Tokens:
+    sizes = words.counts + 2
+    last = np.cumsum(sizes) - 1
+    first = last - sizes + 1
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(text)) - first[text]
+    token, inner = np.zeros(len(text), np.uint64), np.ones(len(text), bool)
+    inner[first] = inner[last] = False
+    token[inner], token[first], token[last] = hashes, _START_KEY, _END_KEY
+    rows, keys = token, [token >> np.uint64(8) | np.uint64(1)]
+    keys[0][first] ^= np.uint64(1)
+    for length in range(1, CONTEXT + 1):
+        rows = mix(np.append(np.uint64(0), rows[:-1]) * _ROW_STEP + token)
+        keys.append(np.where(place >= length, rows >> np.uint64(9) << np.uint64(1), 0))
+    keys, asked = np.unique(np.concatenate(keys), return_inverse=True)
+    return Tokens(text, place, keys, asked.reshape(CONTEXT + 1, -1))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers by place value, first all lowest bytes, compressed."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    if not size:
+        return np.zeros(0, np.uint64)
+    planes = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+
+
+def _log2(counts: np.ndarray) -> np.ndarray:
+    return np.log2(counts, out=np.full(len(counts), -np.inf), where=counts > 0)
+
+
+def _as_bytes(texts: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(texts)
+    return sink.getvalue().to_pybytes()
+
+
+_SENT = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("size", pa.int64()), ("keys", pa.binary()), ("learned", pa.binary()), ("texts", pa.binary())])
+_COUNTED = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("size", pa.int64()), ("counts", pa.binary()), ("kinds", pa.int64()), ("texts", pa.binary())])
+
+
+def _count_shard(rows: pa.Table) -> pa.Table:
+    """Adds up one shard's rows of words over all slices; answers each slice in the order it asked, with the shard's number of distinct words."""
+    sent = rows.filter(pa.compute.is_valid(rows["keys"]))
+    sizes = sent["size"].to_pylist()
+    read = lambda name: np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py(), size) for x, size in zip(sent[name], sizes))])
+    steps, ends = read("keys"), np.cumsum(sizes)
+    for end, size in zip(ends, sizes):
+        np.cumsum(steps[end - size : end], out=steps[end - size : end])
+    keys, which = np.unique(steps, return_inverse=True)
+    counts = np.bincount(which, read("learned"), len(keys))
+    kinds = int(((counts > 0) & (keys & np.uint64(1) > 0)).sum())
+    answers = [_packed(counts[which[end - size : end]]) for end, size in zip(ends, sizes)]
+    answered = pa.table([sent["slice"], sent["shard"], sent["size"], pa.array(answers, pa.binary()), pa.array([kinds] * len(sizes), pa.int64()), sent["texts"]], schema=_COUNTED)
+    texts = rows.filter(pa.compute.is_null(rows["keys"]))
+    empty = lambda kind: pa.nulls(len(texts), kind)
+    return pa.concat_tables([answered, pa.table([texts["slice"], texts["shard"], texts["size"], empty(pa.binary()), empty(pa.int64()), texts["texts"]], schema=_COUNTED)])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -230,7 +267,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Learns from the rows of ``docs(doc_id, text, held_out)`` that are not held out. Words are runs
     without white space with A-Z in lower case; the end of a text counts as one token. ``score`` is
-    the model's log10 probability of the text, with all unknown words as one. ``base_score`` adds up log10((c + 0.5) / (N + (V + 1) / 2))
+    the model's log10 probability of the text, unknown words spelled out. ``base_score`` adds up log10((c + 0.5) / (N + (V + 1) / 2))
     over its tokens, with c, N and V the token's count, all tokens and distinct tokens learned from;
     ``n_known`` counts tokens with c over 0. A null or empty text is its end alone; a null
     ``held_out`` counts as held out. Every row gives one row, repeated or null ids included; other
@@ -240,39 +277,51 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ngrams = count_ngrams(docs.where("not held_out")).toArrow()
     codes, times = ngrams["code"].to_numpy().view(np.uint64), ngrams["times"].to_numpy()
     last = codes & np.uint64(255)
-    tokens = int(times[(last == SPACE) | (last == END)].sum())
-    shards, name = 1 + tokens // _TOKENS_PER_SHARD, uuid.uuid4().hex
+    total = int(times[(last == SPACE) | (last == END)].sum())
+    shards, name = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES, uuid.uuid4().hex
     shared = docs.sparkSession.sparkContext.broadcast(build_trie(codes, times))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, number = _scorer(name, shared), TaskContext.get().partitionId() << 32
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for words in word_slices(batch["text"], NONSPACE, _SLICE_BYTES):
                 number += 1
-                keys, size = word_hashes(words), len(words.counts)
-                held = batch["held_out"].slice(words.first, size)
-                found = [{"slice": number, "shard": number % shards, "doc_ids": batch["doc_id"].slice(words.first, size).to_pylist(), "held_out": held.to_pylist(), "tokens": (words.counts + 1).tolist()}]
-                for shard, (own, texts, repeats) in _word_rows(words, keys, np.append(scorer.of(words, keys), np.full(size, scorer.end)), ~held.to_numpy(zero_copy_only=False).astype(bool), shards):
-                    found.append({"slice": number, "shard": shard, "words": own, "texts": texts, "repeats": repeats, "learned": size.to_bytes(8, "little")})
+                texts = batch.slice(words.first, len(words.counts))
+                tokens = _tokens(words, _hashes(words))
+                learns = ~texts["held_out"].to_numpy(zero_copy_only=False).astype(bool)
+                learned = np.bincount(tokens.asked.ravel(), np.tile(learns[tokens.text], CONTEXT + 1), len(tokens.keys))
+                cuts = np.searchsorted((tokens.keys >> np.uint64(24)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+                found = [{"slice": number, "shard": number % shards, "size": 0, "texts": _as_bytes(texts)}]
+                for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    found.append({"slice": number, "shard": shard, "size": b - a, "keys": _packed(np.diff(tokens.keys[a:b], prepend=np.uint64(0))), "learned": _packed(learned[a:b])})
                 yield pa.RecordBatch.from_pylist(found, schema=_SENT)
 
-    count = lambda rows: _count_words(rows, tokens)
-    counted = stored(docs.mapInArrow(run, _ROWS).groupBy("shard").applyInArrow(count, "slice long, doc_ids array<long>, held_out array<boolean>, tokens array<long>, sums binary, kinds long, spelled double"))
-    kinds, spelled = (n or 0 for n in counted.agg(F.sum("kinds"), F.sum("spelled")).first())
-    unknown = np.log10(SPELLING * max(1 - spelled, 1e-6))
-
-    def gather(rows: pa.Table) -> pa.Table:
-        info = rows.filter(pa.compute.is_valid(rows["doc_ids"])).to_pylist()[0]
-        parts = rows["sums"].drop_null().to_pylist()
-        score, base, known = np.sum([np.frombuffer(x, float).reshape(3, -1) for x in parts], axis=0)
-        base = base - np.array(info["tokens"]) * np.log10(tokens + 0.5 * (kinds + 1))
-        score = score + (np.array(info["tokens"]) - known) * unknown
-        return pa.table({"doc_id": pa.array(info["doc_ids"], pa.int64()), "held_out": info["held_out"], "n_tokens": info["tokens"], "n_known": known.astype(np.int64), "train_tokens": np.full(len(base), tokens), "base_score": base, "score": score})
-
-    return counted.groupBy("slice").applyInArrow(gather, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-_SENT = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("words", pa.binary()), ("texts", pa.binary()), ("repeats", pa.binary()), ("learned", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("tokens", pa.list_(pa.int64()))])
+    def score(rows: pa.Table) -> pa.Table:
+        texts = pa.ipc.open_stream(rows["texts"].drop_null()[0].as_py()).read_all()
+        answers = rows.filter(pa.compute.is_valid(rows["counts"])).sort_by("shard")
+        kinds = pa.compute.sum(answers["kinds"]).as_py()
+        counts = np.concatenate([_unpacked(x.as_py(), size) for x, size in zip(answers["counts"], answers["size"].to_pylist())]).astype(float)
+        words = next(word_slices(texts["text"], NONSPACE, 1 << 62))
+        hashes, scorer = _hashes(words), _scorer(name, shared)
+        tokens, size = _tokens(words, hashes), len(words.counts)
+        spelled = np.full(len(tokens.text), scorer.end)
+        spelled[(tokens.place > 0) & (tokens.place <= words.counts[tokens.text])] = scorer.of(words, hashes)
+        own = counts[tokens.asked[0]]
+        mixed = lambda seen, weight, wider, times: np.logaddexp2(_log2(seen), np.log2(weight) + wider) - np.log2(times + weight)
+        chance = mixed(own, kinds + 1.0, spelled * np.log2(10), total)
+        for length in range(1, CONTEXT + 1):
+            before = np.append(0, counts[tokens.asked[length - 1]][:-1])
+            chance = np.where(tokens.place >= length, mixed(counts[tokens.asked[length]], PRIOR, chance, before), chance)
+        real = tokens.place > 0
+        add = lambda values: np.bincount(tokens.text[real], values[real], size)
+        base = add(np.log10(own + 0.5)) - (words.counts + 1) * np.log10(total + 0.5 * (kinds + 1))
+        return pa.table({
+            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": words.counts + 1, "n_known": add(own > 0).astype(np.int64),
+            "train_tokens": np.full(size, total), "base_score": base, "score": add(chance * np.log10(2)),
+        })
+
+    counted = docs.mapInArrow(ask, "slice long, shard int, size long, keys binary, learned binary, texts binary").groupBy("shard").applyInArrow(_count_shard, "slice long, shard int, size long, counts binary, kinds long, texts binary")
+    return counted.groupBy("slice").applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,3 +52,18 @@ def test_odd_rows_and_tables(spark):
     assert all(math.isfinite(r.score) for r in got)
     assert score_texts(docs.limit(0)).count() == 0
     assert [r.n_known for r in score_texts(docs.where("held_out")).collect()] == [0]
+
+
+def test_words_are_scored_by_those_before_them_and_new_ones_by_their_spelling(spark):
+    learned = [(n, "the old cat sat on the warm mat while the other cats rested", False) for n in range(40)]
+    asked = [(100, "the old cat sat on the warm mat", True), (101, "mat warm the on sat cat old the", True), (102, "rester", True), (103, "xqzjkv", True)]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(learned + asked, "doc_id long, text string, held_out boolean")).collect()}
+    assert score[100] > score[101] + 3 and score[102] > score[103] + 3
+
+
+def test_probabilities_of_all_next_words_add_up(spark):
+    """Known words after a context take what is left by unknown ones, never more."""
+    words = ["a", "b", "c", "d"]
+    rows = [(n, "a b c a b d", False) for n in range(60)] + [(100, "a b", True), *((200 + n, f"a b {w}", True) for n, w in enumerate(words))]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert sum(10 ** score[200 + n] for n in range(len(words))) + 10 ** score[100] < 1
