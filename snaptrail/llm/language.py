@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptrail.llm.storage import stored
@@ -38,16 +38,21 @@ def _grams(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
     return ((codes * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64), text[owner[whole]]
 
 
+def _learned(rows: pa.Table) -> pa.Table:
+    """What one language's texts tell: the logarithm of each group's share."""
+    counts = np.full(1 << GRAM_BITS, 0.1)
+    for words in word_slices(rows["text"], NONSPACE):
+        np.add.at(counts, _grams(words)[0], 1)
+    chances = np.log(counts / counts.sum()).astype("<f4")
+    return pa.table({"lang": rows["lang"][:1], "chances": pa.array([chances.tobytes()], pa.binary())})
+
+
 class LanguageModel:
     """For each language, how likely each group of bytes is."""
 
-    def __init__(self, languages: list[str], texts: pa.Array, labels: np.ndarray):
-        self.languages = languages
-        counts = np.full((len(languages), 1 << GRAM_BITS), 0.1)
-        for words in word_slices(texts, NONSPACE):
-            slots, text = _grams(words)
-            np.add.at(counts, (labels[words.first + text], slots), 1)
-        self.chances = np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+    def __init__(self, learned: pa.Table):
+        self.languages = learned["lang"].to_pylist()
+        self.chances = [np.frombuffer(x, "<f4") for x in learned["chances"].to_pylist()]
 
     def likelihoods(self, words: WordSlice) -> np.ndarray:
         """Log-likelihoods, a row for each text; zeros where there is nothing to go by."""
@@ -60,14 +65,11 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel:
-    """Learns from ``labelled(text, lang)``: of each language so many rows, picked by a hash of the text."""
+    """Learns every language of ``labelled(text, lang)``: of each so many rows, picked by a hash of the text."""
     labelled = labelled.select(F.col("text").cast("string"), F.lower("lang").alias("lang")).where("text is not null and lang != ''")
-    languages = sorted(row["lang"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect())
-    samples = [labelled.where(F.col("lang") == name).orderBy(F.xxhash64("text"), "text").limit(rows_per_language).toArrow() for name in languages]
-    if not samples:
-        return LanguageModel([], pa.array([], pa.string()), np.zeros(0, np.int64))
-    labels = np.repeat(np.arange(len(languages)), [len(s) for s in samples])
-    return LanguageModel(languages, pa.concat_tables(samples)["text"], labels)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    sample = labelled.withColumn("place", place).where(F.col("place") <= rows_per_language)
+    return LanguageModel(sample.groupBy("lang").applyInArrow(_learned, "lang string, chances binary").toArrow().sort_by("lang"))
 
 
 def _posterior(scores: Column) -> Column:

@@ -49,3 +49,8 @@ def test_stages_take_out_what_they_should(spark, sf01):
     assert docs.where("doc_id >= 1000000").count() == 0 and docs.where("doc_id is null").count() == 1
     packed = corpus_pipeline.pack_sequences(spark, docs, sf01)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_every_labelled_language_is_learnt(spark):
+    rows = [(f"{chr(0x4E00 + 40 * n)}{chr(0x4E01 + 40 * n)} " * 9, f"l{n:02}") for n in range(70)]
+    assert learn_languages(spark.createDataFrame(rows, "text string, lang string")).languages == [lang for _, lang in rows]
