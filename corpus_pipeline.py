@@ -33,7 +33,7 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents with text in a recognisable language; the source takes the place of a host."""
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"))
     found = language.identify_languages(rows, language.learn_languages(docs))
-    unclear = found.where(~F.col("has_text") | (F.col("confidence") < UNCLEAR))
+    unclear = found.where(~F.col("has_text") | ~F.col("recognised") | (F.col("confidence") < UNCLEAR))
     return _without(docs, unclear.select(F.col("id").alias("doc_id")))
 
 

@@ -21,6 +21,11 @@ from snaptrail.llm.words import NONSPACE, WordSlice, word_slices
 GRAM_BITS = 16
 #: A text counts as this many independent groups of bytes at most, as its groups depend on each other.
 MOST_EVIDENCE = 60
+#: From so many texts of a language, its usual likelihoods can be told.
+MANY = 40
+#: A text is like those of a language if its groups' mean log-likelihood is at most so far below that of nearly all texts
+#: kept apart in learning; the second is divided by the root of the number of groups, as short texts vary more.
+MARGIN, SHORT_MARGIN = 2.5, 10.0
 #: How often a declared language is right, and how many rows of a wider level weigh as much as a host's own.
 DECLARED_RIGHT, SMOOTHING = 0.9, 20.0
 
@@ -38,13 +43,32 @@ def _grams(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
     return ((codes * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64), text[owner[whole]]
 
 
+def _shares(texts: pa.ChunkedArray) -> np.ndarray:
+    """The logarithm of each group's share. Among many texts, groups that a single one holds don't count: they tell of it, not of its language."""
+    counts, holders = np.zeros((2, 1 << GRAM_BITS))
+    for words in word_slices(texts, NONSPACE):
+        slots, text = _grams(words)
+        counts += np.bincount(slots, minlength=len(counts))
+        holders += np.bincount(np.unique(text << GRAM_BITS | slots) & (len(counts) - 1), minlength=len(counts))
+    counts = np.where(holders > (len(texts) >= MANY), counts, 0) + 0.1
+    return np.log(counts / counts.sum())
+
+
 def _learned(rows: pa.Table) -> pa.Table:
-    """What one language's texts tell: the logarithm of each group's share."""
-    counts = np.full(1 << GRAM_BITS, 0.1)
-    for words in word_slices(rows["text"], NONSPACE):
-        np.add.at(counts, _grams(words)[0], 1)
-    chances = np.log(counts / counts.sum()).astype("<f4")
-    return pa.table({"lang": rows["lang"][:1], "chances": pa.array([chances.tobytes()], pa.binary())})
+    """What one language's texts tell: each group's share, and the least mean of its logarithm that the language's texts have.
+
+    Every fifth text is first kept apart to find that mean; too few texts set no bound.
+    """
+    least = -np.inf
+    if len(rows) >= MANY:
+        apart, means = np.arange(len(rows)) % 5 == 4, []
+        chances = _shares(rows["text"].filter(pa.array(~apart)))
+        for words in word_slices(rows["text"].filter(pa.array(apart)), NONSPACE):
+            slots, text = _grams(words)
+            sizes = np.bincount(text, minlength=len(words.counts))
+            means.extend((np.bincount(text, chances[slots], len(sizes))[sizes > 0] / sizes[sizes > 0]).tolist())
+        least = float(np.quantile(means, 0.05)) - MARGIN if means else least
+    return pa.table({"lang": rows["lang"][:1], "chances": pa.array([_shares(rows["text"]).astype("<f4").tobytes()], pa.binary()), "least": [least]})
 
 
 class LanguageModel:
@@ -53,15 +77,18 @@ class LanguageModel:
     def __init__(self, learned: pa.Table):
         self.languages = learned["lang"].to_pylist()
         self.chances = [np.frombuffer(x, "<f4") for x in learned["chances"].to_pylist()]
+        self.least = learned["least"].to_numpy()
 
-    def likelihoods(self, words: WordSlice) -> np.ndarray:
-        """Log-likelihoods, a row for each text; zeros where there is nothing to go by."""
+    def likelihoods(self, words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihoods, a row for each text, zeros where there is nothing to go by; and whether the text is like those of any language."""
         slots, text = _grams(words)
         out = np.zeros((len(words.counts), len(self.languages)))
         sizes = np.bincount(text, minlength=len(out))
         for number, chances in enumerate(self.chances):
             out[:, number] = np.bincount(text, chances[slots], len(out))
-        return out * (np.minimum(sizes, MOST_EVIDENCE) / np.maximum(sizes, 1))[:, None]
+        sizes = np.maximum(sizes, 1)[:, None]
+        like = (out / sizes >= self.least - SHORT_MARGIN / np.sqrt(sizes)).any(1)
+        return out * (np.minimum(sizes, MOST_EVIDENCE) / sizes), like
 
 
 def learn_languages(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel:
@@ -69,7 +96,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 500) -> Langua
     labelled = labelled.select(F.col("text").cast("string"), F.lower("lang").alias("lang")).where("text is not null and lang != ''")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     sample = labelled.withColumn("place", place).where(F.col("place") <= rows_per_language)
-    return LanguageModel(sample.groupBy("lang").applyInArrow(_learned, "lang string, chances binary").toArrow().sort_by("lang"))
+    return LanguageModel(sample.groupBy("lang").applyInArrow(_learned, "lang string, chances binary, least double").toArrow().sort_by("lang"))
 
 
 def _posterior(scores: Column) -> Column:
@@ -89,30 +116,32 @@ def _smoothed(counts: Column, wider: Column) -> Column:
 
 
 def identify_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(id, language, confidence, has_text)`` for every row of ``rows(id, text, declared, host, suffix)``.
+    """``(id, language, confidence, has_text, recognised)`` for every row of ``rows(id, text, declared, host, suffix)``.
 
     ``language`` is the likeliest of the model's languages and ``confidence`` its probability.
     A null text, or one without a group of three characters, is judged by the other evidence and
-    has ``has_text`` false. Nulls in the other columns count as unknown; a declared language that
+    has ``has_text`` false. ``recognised`` is false for a text unlike those of all the model's languages,
+    such as one in another language or in none; ``language`` is then only the nearest. Nulls in the other columns count as unknown; a declared language that
     the model doesn't know says nothing. Rows with null or repeated ids each give a row. A model
     without languages gives null. An empty table gives an empty result.
     """
     size = len(model.languages)
     if not size:
-        return rows.select(F.col("id"), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("has_text"))
+        return rows.select(F.col("id"), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("has_text"), F.lit(False).alias("recognised"))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.likelihoods(words) for words in word_slices(batch["text"], NONSPACE)]
-            values = np.concatenate(found).ravel() if found else np.zeros(0)
+            values = np.concatenate([x for x, _ in found]).ravel() if found else np.zeros(0)
+            like = pa.array(np.concatenate([x for _, x in found]) if found else np.zeros(0, bool))
             lists = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size, dtype=np.int32), pa.array(values))
-            yield pa.record_batch([batch["id"], batch["declared"], batch["host"], batch["suffix"], lists], names=["id", "declared", "host", "suffix", "likelihoods"])
+            yield pa.record_batch([batch["id"], batch["declared"], batch["host"], batch["suffix"], lists, like], names=["id", "declared", "host", "suffix", "likelihoods", "recognised"])
 
     known = lambda name: F.lower(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
     read = stored(
         rows.select(F.col("id").cast("long"), F.col("text").cast("string"), known("declared"), known("host"), known("suffix"))
-        .mapInArrow(run, "id long, declared string, host string, suffix string, likelihoods array<double>")
+        .mapInArrow(run, "id long, declared string, host string, suffix string, likelihoods array<double>, recognised boolean")
     )
     names = F.array(*map(F.lit, model.languages))
     wrong = (1 - DECLARED_RIGHT) / max(size - 1, 1)
@@ -127,7 +156,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
     hosts = stored(by_host.join(suffixes, "suffix").select("suffix", "host", _smoothed(F.col("counts"), F.col("wider")).alias("prior")))
     fused = told.join(hosts, ["suffix", "host"]).withColumn("chances", _posterior(F.zip_with("evidence", "prior", lambda e, p: e + F.log(p))))
     best = F.array_max("chances")
-    return fused.select("id", F.get(names, (F.array_position("chances", best) - 1).cast("int")).alias("language"), best.alias("confidence"), F.exists("likelihoods", lambda x: x != 0).alias("has_text"))
+    return fused.select("id", F.get(names, (F.array_position("chances", best) - 1).cast("int")).alias("language"), best.alias("confidence"), F.exists("likelihoods", lambda x: x != 0).alias("has_text"), "recognised")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

@@ -54,3 +54,15 @@ def test_stages_take_out_what_they_should(spark, sf01):
 def test_every_labelled_language_is_learnt(spark):
     rows = [(f"{chr(0x4E00 + 40 * n)}{chr(0x4E01 + 40 * n)} " * 9, f"l{n:02}") for n in range(70)]
     assert learn_languages(spark.createDataFrame(rows, "text string, lang string")).languages == [lang for _, lang in rows]
+
+
+def test_texts_in_no_learnt_language_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    # The last two texts are random characters made up for the test.
+    texts = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", "Все люди рождаются свободными и равными в своем достоинстве",
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である", "q8ZxV0pLk3Jt9WmYc2RbN7fHs5GdQ1uEaTiXoP6vKz4wMyB", "xqz vkjw pqxz jjvk wqzx kzvq xjqp zzkw",
+    ]
+    more = spark.createDataFrame([(10**6 + n, text, "de", "x", len(text)) for n, text in enumerate(texts)], docs.schema)
+    kept = corpus_pipeline.drop_unclear_language(spark, docs.union(more), sf01)
+    assert kept.where("doc_id >= 1000000").count() == 0 and kept.count() > 0.98 * docs.count()
