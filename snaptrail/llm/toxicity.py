@@ -221,16 +221,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     return rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, labelled: DataFrame | None = None) -> DataFrame:
     """``(doc_id, score)``: each document's probability of being toxic, from 0 to 1.
 
     ``labels(doc_id, toxic)`` tells what to learn; of each class at most ``rows_per_class``
-    labelled documents are taken. Whole texts are scored. A null or empty text is scored as an
+    labelled documents are taken, from ``labelled`` if given, else from ``docs``. Whole texts are scored. A null or empty text is scored as an
     empty window; without labels every score is about one half. Every row of ``docs`` gives one
     row, repeated or null ids included; other columns are ignored. Memory grows with the longest
     single text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs, labels, rows_per_class)))
+    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs if labelled is None else labelled, labels, rows_per_class)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,7 +46,7 @@ def test_stages_take_out_what_they_should(spark, sf01):
         kept = corpus_pipeline.stored(stage(spark, docs, sf01))
         assert kept.columns == before.columns and 0.8 * docs.count() < kept.count() <= docs.count(), name
         docs = kept
-    assert docs.where("doc_id >= 1000000").count() == 0 and docs.where("doc_id is null").count() == 1
+    assert docs.where("doc_id >= 1000000").count() == 0 and docs.where("doc_id is null").count() == 0
     packed = corpus_pipeline.pack_sequences(spark, docs, sf01)
     assert packed.select("doc_id").distinct().count() == docs.count()
 
@@ -66,3 +66,15 @@ def test_texts_in_no_learnt_language_are_rejected(spark, sf01):
     more = spark.createDataFrame([(10**6 + n, text, "de", "x", len(text)) for n, text in enumerate(texts)], docs.schema)
     kept = corpus_pipeline.drop_unclear_language(spark, docs.union(more), sf01)
     assert kept.where("doc_id >= 1000000").count() == 0 and kept.count() > 0.98 * docs.count()
+
+
+def test_rows_are_judged_by_themselves_whatever_their_doc_id(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    benchmark = spark.read.parquet(f"{sf01}/benchmark.parquet").first().text
+    text = docs.where("length(text) > 2000").orderBy("doc_id").first().text
+    rows = [(7, text, "en", "x", 1), (7, text, "en", "x", 1), (None, text, "en", "x", 1), (8, benchmark, "en", "x", 1), (8, "a clean row", "en", "x", 1), (None, benchmark, "en", "x", 1)]
+    table = spark.createDataFrame(rows, docs.schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table.where(F.col("text") == text), sf01).collect()
+    assert [r.doc_id for r in kept] == [7]
+    kept = corpus_pipeline.drop_contaminated(spark, table.where(F.col("text") != text), sf01).collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(8, "a clean row")]
