@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptrail.llm.storage import rows_with
 from snaptrail.llm.words import ALNUM, WordSlice, mix, single_spaced, word_hashes, word_slices
 
 #: Bytes of benchmark text searched at once, and words that one moving window walks over.
@@ -36,12 +37,12 @@ def _block_slots(hashes: np.ndarray, lasts: np.ndarray, block: int) -> np.ndarra
 
 
 class TestStrings:
-    """Test strings of one length, with the tables that find them."""
+    """Test strings of one length, with the tables that find them. String n is ``text[firsts[n]:ends[n]]``."""
 
-    def __init__(self, length: int, hashes: np.ndarray, lasts: np.ndarray, items: np.ndarray, texts: list[bytes]):
+    def __init__(self, length: int, hashes: np.ndarray, lasts: np.ndarray, items: np.ndarray, text: bytes, firsts: np.ndarray, ends: np.ndarray):
         self.length, self.block = length, min(2, length)
         order = np.argsort(keys := _run_hashes(hashes, lasts, length), kind="stable")
-        self.keys, self.items, self.texts = keys[order], items[order], [texts[k] for k in order]
+        self.keys, self.items, self.text, self.firsts, self.ends = keys[order], items[order], text, firsts[order], ends[order]
         self.shifts = np.full(1 << _TABLE_BITS, length - self.block + 1, np.int64)
         for back in range(length - self.block, -1, -1):
             self.shifts[_block_slots(hashes, lasts - back, self.block)] = back
@@ -67,26 +68,25 @@ class TestStrings:
         out: list[tuple[int, int]] = []
         for last, first, end in zip(lasts.tolist(), low.tolist(), high.tolist()):
             text = b" ".join(words.data[words.starts[last - self.length + 1] : words.ends[last]].tobytes().split())
-            out += [(last, k) for k in range(first, end) if self.texts[k] == text]
+            out += [(last, k) for k in range(first, end) if self.text[self.firsts[k] : self.ends[k]] == text]
         pairs = np.array(out, np.int64).reshape(-1, 2)
         return pairs[:, 0], pairs[:, 1]
 
 
 def test_strings(items: pa.Array, window: int) -> list[TestStrings]:
     """Every run of ``window`` words of each item; an item of fewer words, but not none, is one run."""
-    runs: dict[int, list] = {}
-    for words in word_slices(items, ALNUM):
-        text, starts, ends = single_spaced(words)
-        hashes = word_hashes(words)
-        for item, (first, count) in enumerate(zip(words.bounds[:-1].tolist(), words.counts.tolist())):
-            if count:
-                length = min(window, count)
-                for last in range(first + length - 1, first + count):
-                    part = runs.setdefault(length, [[], [], []])
-                    part[0].append(hashes[last - length + 1 : last + 1])
-                    part[1].append(words.first + item)
-                    part[2].append(text[starts[last - length + 1] : ends[last]])
-    return [TestStrings(n, np.concatenate(h), np.arange(1, len(h) + 1) * n - 1, np.array(i), t) for n, (h, i, t) in sorted(runs.items())]
+    words = next(word_slices(items, ALNUM, 1 << 62), None)
+    if words is None:
+        return []
+    text, starts, ends = single_spaced(words)
+    lengths, hashes = np.minimum(words.counts, window), word_hashes(words)
+    found = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        runs = np.where(lengths == length, words.counts - length + 1, 0)
+        owner = np.repeat(np.arange(len(runs)), runs)
+        lasts = words.bounds[owner] + length - 1 + np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
+        found.append(TestStrings(length, hashes, lasts, owner, text, starts[lasts - length + 1], ends[lasts]))
+    return found
 
 
 def _spans(words: WordSlice, lasts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +107,34 @@ def _lists(owner: np.ndarray, rows: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)), values)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def _blocks(items: DataFrame, window: int, block_bytes: int) -> list:
+    """The benchmark in blocks of about ``block_bytes``, each broadcast: item ids and test strings."""
+    items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string").alias("text"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = []
+    for number in range(parts := 1 + total // block_bytes):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
+        blocks.append(items.sparkSession.sparkContext.broadcast((rows["item_id"].to_pylist(), test_strings(rows["text"], window))))
+    return blocks
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = ITEM_BYTES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which no passage of an item occurs (see :func:`find_passages`)."""
+    blocks = _blocks(items, window, block_bytes)
+
+    def clean(texts: pa.Array) -> Iterator[np.ndarray]:
+        for words in word_slices(texts, ALNUM):
+            hashes, kept = word_hashes(words), np.ones(len(words.counts), bool)
+            for block in blocks:
+                for group in block.value[1]:
+                    lasts, _ = group.places(words, hashes)
+                    kept[np.searchsorted(words.bounds, lasts, side="right") - 1] = False
+            yield kept
+
+    return rows_with(docs, clean)
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = ITEM_BYTES) -> DataFrame:
     """``(doc_id, n_words, spans, item_ids)`` for every document.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
@@ -115,16 +142,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     from 0, end excluded); ``item_ids`` are the items that occur, distinct and sorted as strings.
     A null or empty text has no words. Items without words match nothing; repeated items all
     count, and a null item_id reads as the empty string. Every row of ``docs`` gives one row,
-    repeated or null ids included; other columns are ignored. The benchmark goes to the
-    executors in blocks of bounded size, so it may be large.
+    repeated or null ids included; other columns are ignored, and an empty table gives an empty
+    result. Every task holds the whole benchmark: its text once, and about 40 bytes for each word.
+    Otherwise memory grows with the longest single text.
     """
-    items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string").alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, spark = [], docs.sparkSession
-    for number in range(parts := 1 + total // ITEM_BYTES):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
-        ids = rows["item_id"].to_pylist()
-        blocks.append(spark.sparkContext.broadcast((ids, test_strings(rows["text"], window))))
+    blocks = _blocks(items, window, block_bytes)
 
     def search(texts: pa.Array) -> Iterator[list[pa.Array]]:
         for words in word_slices(texts, ALNUM):

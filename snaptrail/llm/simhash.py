@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaptrail.llm.components import component_stars, merge_labels
 from snaptrail.llm.storage import stored
@@ -53,15 +54,17 @@ def _majority(hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; the fingerprint's bits as a signed long."""
+    """The rows of ``docs`` with a ``fingerprint`` in place of ``text``; its bits as a signed long."""
+    place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_majority(*_shingle_hashes(words, shingle)) for words in word_slices(batch["text"], NONSPACE)]
+            found = [_majority(*_shingle_hashes(words, shingle)) for words in word_slices(batch.column(place), NONSPACE)]
             values = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.record_batch([batch["doc_id"], pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield batch.set_column(place, "fingerprint", pa.array(values.view(np.int64)))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    fields = [T.StructField("fingerprint", T.LongType()) if n == place else f for n, f in enumerate(docs.schema.fields)]
+    return docs.mapInArrow(run, T.StructType(fields))
 
 
 def _uniform_pairs(labels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -150,33 +153,55 @@ def _bucket_links(bits: int, most: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every document.
+def linked_nodes(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, component_id)``: the smallest ``node`` within reach of each row of ``nodes(fingerprint, node)``.
 
-    Texts are lower-cased (A-Z) and cut into words at white space. The fingerprint is made of
-    hashed runs of ``shingle`` words, repeats included; a text of fewer words is one run, and a
-    text without words, null or empty, has the fingerprint zero and is linked like any other.
-    Documents link at ``max_bits`` or fewer differing bits; ``component_id`` is the smallest
-    doc_id that links reach. Rows with a null doc_id can't be named and are left out; rows that
-    repeat a doc_id are returned as often. Other columns are ignored. An empty table gives an
-    empty result. Memory grows with the longest single text.
+    Fingerprints and nodes are distinct, and the table is a stored one.
     """
     if not 1 <= max_bits < 16:
         raise ValueError("max_bits must be from 1 to 15")
     bits = BITS // (max_bits + 1)
-    marked = stored(fingerprints(docs.where("doc_id is not null"), shingle))
-    nodes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     blocks = F.explode(F.sequence(F.lit(0), F.lit(max_bits))).alias("block")
     turned = nodes.select("*", blocks)
     value = F.expr(f"shiftrightunsigned(fingerprint, {BITS - bits} - block * {bits}) & {(1 << bits) - 1}L")
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count() * (max_bits + 1) // ROWS_PER_BUCKET)
+    buckets = max(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count() * (max_bits + 1) // ROWS_PER_BUCKET)
     dealt = turned.withColumn("bucket", F.pmod(F.xxhash64("block", value), F.lit(buckets)))
     links = dealt.groupBy("bucket").applyInPandas(_bucket_links(bits, max_bits), "high long, low long")
     stars = component_stars(links)
-    named = stored(nodes.join(stars, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+    return stored(nodes.join(stars, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every document.
+
+    Texts are lower-cased (A-Z) and cut into words at white space. The fingerprint is made of
+    hashed runs of ``shingle`` words, repeats included; a text of fewer words is one run, and a
+    text without words, null or empty, has the fingerprint zero and is linked like any other.
+    Documents link at ``max_bits`` or fewer differing bits; ``component_id`` is the smallest
+    doc_id that links reach. Rows with a null doc_id can't be named and are left out; rows that
+    repeat a doc_id are returned as often. Other columns are ignored. An empty table gives an
+    empty result. Memory grows with the longest single text.
+    """
+    marked = stored(fingerprints(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")), shingle))
+    named = linked_nodes(stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))), max_bits)
     return marked.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs``, with all its columns, of each group that :func:`near_duplicates` would form.
+
+    The row with the smallest doc_id stays, null being the largest; of rows that repeat it, any one. Texts
+    are copied once, under a key of their own; groups and the rows that stay are found without them.
+    """
+    keyed = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")))
+    prints = fingerprints(keyed.select("key", "row.doc_id", "row.text"), shingle)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = stored(prints.groupBy("fingerprint").agg(F.min(place).alias("first")))
+    named = linked_nodes(first.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    stays = first.join(named, "fingerprint").groupBy("component_id").agg(F.min("first").alias("first"))
+    return keyed.join(stays.select("first.key"), "key", "left_semi").select("row.*")
+
+
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-identical documents, by three-word runs and at most three differing bits."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=3, max_bits=3)

@@ -1,9 +1,12 @@
-"""Cuts the lineage of intermediate results with tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and filters that look at each row's text."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,3 +21,18 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rows_with(docs: DataFrame, keeps: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` is to be kept.
+
+    ``keeps`` gets the texts of a batch and tells for each, in order and in parts, whether its row stays.
+    """
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield batch.filter(pa.array(np.concatenate(list(keeps(batch.column(place)))), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

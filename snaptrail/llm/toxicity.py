@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptrail.llm.storage import rows_with
 from snaptrail.llm.words import NONSPACE, WordSlice, word_hashes, word_slices
 
 WINDOW, STRIDE, HIDDEN, INPUTS = 32, 16, 8, 4
@@ -221,16 +222,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     return rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, labelled: DataFrame | None = None) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
     """``(doc_id, score)``: each document's probability of being toxic, from 0 to 1.
 
     ``labels(doc_id, toxic)`` tells what to learn; of each class at most ``rows_per_class``
-    labelled documents are taken, from ``labelled`` if given, else from ``docs``. Whole texts are scored. A null or empty text is scored as an
+    labelled documents are taken. Whole texts are scored. A null or empty text is scored as an
     empty window; without labels every score is about one half. Every row of ``docs`` gives one
-    row, repeated or null ids included; other columns are ignored. Memory grows with the longest
-    single text.
+    row, repeated or null ids included; other columns are ignored, and an empty table gives an
+    empty result. Memory grows with the longest single text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs if labelled is None else labelled, labels, rows_per_class)))
+    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs, labels, rows_per_class)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,6 +241,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 300
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, rows_per_class: int = 3000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold`` (see :func:`score_toxicity`)."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs, labels, rows_per_class)))
+    return rows_with(docs, lambda texts: (shared.value.scores(words) < threshold for words in word_slices(texts, NONSPACE)))
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learned without the third that is held out for measuring."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

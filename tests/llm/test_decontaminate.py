@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from snaptrail.llm.decontaminate import find_passages
+from snaptrail.llm.decontaminate import find_passages, without_passages
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -48,6 +48,19 @@ def test_occurrences_equal_brute_force(spark):
     assert found == sorted(wanted)
 
 
+def test_small_blocks_and_filters_agree(spark):
+    rng = random.Random(2)
+    items = [(k, " ".join(rng.choices([f"w{n}" for n in range(30)], k=25))) for k in range(40)]
+    docs = [(k, " ".join(rng.choices([f"w{n}" for n in range(30)], k=20)) + " " + rng.choice([" ".join(items[k][1].split()[:12]), "x"]), k) for k in range(40)]
+    docs += [(50, None, 1), (51, "", 1), (52, "x " * 300_000 + items[3][1], 1)]
+    table, benchmark = spark.createDataFrame(docs, "doc_id long, text string, spans int"), spark.createDataFrame(items, "item_id long, text string")
+    whole, parted = (sorted(map(tuple, find_passages(table, benchmark, block_bytes=size).collect())) for size in (1 << 20, 300))
+    assert whole == parted and 0 < sum(bool(row[2]) for row in whole) < len(whole)
+    kept = without_passages(table, benchmark, block_bytes=300)
+    assert kept.columns == table.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [row[0] for row in whole if not row[2]]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in find_passages(docs, items).collect()] == [(1, 2, [], [])]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -68,6 +71,47 @@ def test_texts_in_no_learnt_language_are_rejected(spark, sf01):
     assert kept.where("doc_id >= 1000000").count() == 0 and kept.count() > 0.98 * docs.count()
 
 
+def test_a_rare_language_changes_no_other_verdict(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: one Icelandic text, and one of random characters.
+    rare, noise = (10**6, "Hver maður er borinn frjáls og jafn öðrum að virðingu og réttindum", "is"), (10**6 + 1, "xqz vkjw pqxz jjvk wqzx kzvq xjqp zzkw", "is")
+    table = docs.union(spark.createDataFrame([rare, noise], docs.schema)).selectExpr("doc_id id", "text", "lang declared", "null host", "null suffix", "lang row")
+    found = []
+    for learnt in (docs, docs.union(spark.createDataFrame([rare], docs.schema))):
+        model = learn_languages(learnt)
+        assert np.isfinite(model.least).all()
+        found.append({r.id: (r.recognised, r.row) for r in identify_languages(table, model, carried="row").collect()})
+    changed = [k for k in found[0] if found[0][k] != found[1][k]]
+    assert changed == [10**6] and found[1][10**6] == (True, "is") and not found[1][10**6 + 1][0]
+
+
+def test_work_grows_with_the_number_of_languages(spark):
+    """No more than in proportion: probabilities are computed once for each language."""
+    rng, took = np.random.default_rng(1), []
+    words = ["".join(map(chr, row)) for row in rng.integers(97, 123, (2000, 12))]
+    table = spark.createDataFrame([(n, w, None, None, None) for n, w in enumerate(words)], "id long, text string, declared string, host string, suffix string")
+    for size in (4, 80):
+        model = learn_languages(spark.createDataFrame([(w, f"l{n % size:02}") for n, w in enumerate(words)], "text string, lang string"))
+        identify_languages(table, model).collect()
+        began = time.monotonic()
+        assert len(identify_languages(table, model).collect()) == 2000
+        took.append(time.monotonic() - began)
+    assert took[1] < 20 * took[0]
+
+
+def test_long_texts_and_clashing_columns(spark):
+    rows = [(1, "the cat and the hat " * 50_000, "en", "a", "b", 1.0), (2, "der hund und die katze", None, "a", "b", 2.0)]
+    table = spark.createDataFrame(rows, "id long, text string, declared string, host string, suffix string, confidence double")
+    model = learn_languages(spark.createDataFrame([("the cat and the hat", "en"), ("der hund und die katze", "de")], "text string, lang string"))
+    assert {r.id: r.language for r in identify_languages(table, model).collect()} == {1: "en", 2: "de"}
+
+
+def test_stages_take_empty_tables(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf01).count() == 0
+
+
 def test_rows_are_judged_by_themselves_whatever_their_doc_id(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     benchmark = spark.read.parquet(f"{sf01}/benchmark.parquet").first().text
