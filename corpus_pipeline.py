@@ -4,7 +4,8 @@ Toxic documents go, then those without a recognisable language, then all but one
 near-duplicates, then those that hold benchmark passages; the rest is packed into sequences. Each
 stage's result is written to the cluster's shared folder and read again by the next.
 Every row is judged by itself, whether its doc_id is null or repeated. Of near-duplicates the one with
-the smallest doc_id stays; null counts as the largest.
+the smallest doc_id stays; null counts as the largest. Null and empty texts go with the second stage, an
+empty table gives an empty result, and whole texts are read, so memory grows with the longest one.
 """
 
 from __future__ import annotations
@@ -19,52 +20,27 @@ from snaptrail.llm.storage import stored
 TOXIC, UNCLEAR = 0.7, 0.5
 
 
-#: Names each row within a stage.
-KEY = "_row_key"
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The same rows, each with a key of its own that rises with their order; stored, so that keys stay the same."""
-    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()))
-
-
-def _by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.withColumn("doc_id", F.col(KEY)).drop(KEY)
-
-
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose key isn't a doc_id of ``rejected``."""
-    return keyed.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, doesn't reject."""
-    keyed = _keyed(docs)
-    scores = toxicity.score_toxicity(_by_key(keyed), spark.read.parquet(f"{sf_dir}/labels.parquet"), labelled=docs)
-    return _without(keyed, scores.where(F.col("score") >= TOXIC))
+    return toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), TOXIC)
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in a recognisable language; the source takes the place of a host."""
-    keyed = _keyed(docs)
-    rows = keyed.select(F.col(KEY).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"))
-    found = language.identify_languages(rows, language.learn_languages(docs))
-    unclear = found.where(~F.col("has_text") | ~F.col("recognised") | (F.col("confidence") < UNCLEAR))
-    return _without(keyed, unclear.select(F.col("id").alias("doc_id")))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    rows = docs.select(F.lit(0).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"), row)
+    found = language.identify_languages(rows, language.learn_languages(docs), carried="row")
+    return found.where(F.col("has_text") & F.col("recognised") & (F.col("confidence") >= UNCLEAR)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates."""
-    keyed = _keyed(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")))
-    groups = simhash.near_duplicates(_by_key(keyed), shingle=3, max_bits=3)
-    return _without(keyed, groups.where("doc_id != component_id"))
+    return simhash.without_near_duplicates(docs, shingle=3, max_bits=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no ten consecutive words of a benchmark item."""
-    keyed = _keyed(docs)
-    found = decontaminate.find_passages(_by_key(keyed), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(keyed, found.where(F.size("spans") > 0))
+    return decontaminate.without_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
