@@ -19,8 +19,9 @@ from snaptrail.jobs.staff import FIRST_DATE, FIRST_FILE, NEXT_DATE, NEXT_FILE, S
 from snaptrail.operators.classify import classify
 from snaptrail.operators.feeds import orphans
 from snaptrail.plans.load import LoadResult, TrackedTable, initial_load, load, successive_loads, try_load
+from snaptrail.plans.publish import PublishedTable
 from snaptrail.plans.restate import apply_delivery, history_changes, start_states
-from snaptrail.sinks.tables import create_history_table, create_snapshot_table, fresh_database, write_history_partition
+from snaptrail.sinks.tables import create_history_table, create_snapshot_table, fresh_database, new_table_name, write_history_partition
 from snaptrail.sources.csv_lines import DIRECTORY_SCHEMA, parse_csv_lines
 from snaptrail.sources.extracts import extract, files_that_count, load_plan, read_table
 from snaptrail.spec import COMPARE_MD5, INSERTED, ChangeSpec, business_schema
@@ -57,13 +58,13 @@ def _staff_feed(spark, data_dir, file_name):
 def staff_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of a new staff table: the first extract becomes all inserts."""
     table = TrackedTable.in_database(fresh_database(spark, "staff_first"), "staff", STAFF_SPEC)
-    initial_load(spark, table, _staff_feed(spark, data_dir, FIRST_FILE), FIRST_DATE)
+    initial_load(spark, table, _staff_feed(spark, data_dir, FIRST_FILE), FIRST_DATE, source=FIRST_FILE)
     return table.read_snapshot(spark)
 
 
 def _daily(spark, data_dir) -> TrackedTable:
     table = staff_copies(spark, data_dir)
-    load(spark, table, _staff_feed(spark, data_dir, FIRST_FILE), FIRST_DATE)
+    load(spark, table, _staff_feed(spark, data_dir, FIRST_FILE), FIRST_DATE, source=FIRST_FILE)
     return table
 
 
@@ -79,7 +80,7 @@ def staff_daily_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay(spark: SparkSession, table: TrackedTable, feed_table: DataFrame, plan, first_load: bool = False) -> list[LoadResult]:
     """Load the ``(feed_date, file_name)`` plan in order; optionally the first is a first load."""
-    feeds = ((feed_date, extract(feed_table, file_name)) for feed_date, file_name in plan)
+    feeds = ((feed_date, file_name, extract(feed_table, file_name)) for feed_date, file_name in plan)
     return successive_loads(spark, table, feeds, first_load=first_load)
 
 
@@ -102,6 +103,27 @@ def staff_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_history(spark).where(F.col("rec_eff_dt") >= plan[0][0])
 
 
+def _tag_counts(snapshot: DataFrame) -> tuple:
+    return snapshot.agg(F.count("*"), *(F.count_if(F.col("row_opern") == tag) for tag in "IUN")).first()
+
+
+def staff_published_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staff extract loaded in date order while readers query the snapshot under one name.
+
+    For each load, what they see before it, when the next snapshot is written, and after it."""
+    database, seen = fresh_database(spark, "staff_published"), []
+    name = new_table_name(database, "staff")
+    look = lambda moment: seen.append((feed_date, moment, *_tag_counts(spark.table(name))))
+    table = PublishedTable(STAFF_SPEC, name, new_table_name(database, "staff_history"), new_table_name(database, "staff_rows"), lambda _: look("written"))
+    table.start_from(spark, read_table(spark, data_dir, "staff_snapshot"), read_table(spark, data_dir, "staff_history"))
+    feeds = read_table(spark, data_dir, "staff_feed")
+    for feed_date, file_name in load_plan(read_table(spark, data_dir, "feed_files"), "staff"):
+        look("before")
+        load(spark, table, extract(feeds, file_name), feed_date, source=file_name)
+        look("after")
+    return spark.createDataFrame(seen, "feed_date STRING, moment STRING, n_rows BIGINT, n_i BIGINT, n_u BIGINT, n_n BIGINT")
+
+
 def staff_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full history rebuilt from all staff extracts, starting from empty tables."""
     table = TrackedTable.in_database(fresh_database(spark, "staff_backfill"), "staff", STAFF_SPEC)
@@ -120,7 +142,7 @@ def staff_rerun_same_date(spark: SparkSession, data_dir: str) -> DataFrame:
     table = staff_copies(spark, data_dir, "staff_rerun")
     rows = []
     for attempt in (1, 2):
-        result = try_load(spark, table, _staff_feed(spark, data_dir, FIRST_FILE), FIRST_DATE)
+        result = try_load(spark, table, _staff_feed(spark, data_dir, FIRST_FILE), FIRST_DATE, source=FIRST_FILE)
         snap_rows, hist_rows = _counts(spark, table)
         n_unchanged = spark.table(table.snapshot).where(F.col("row_opern") == "N").count()
         rows.append((attempt, result.accepted, snap_rows, hist_rows, n_unchanged))
@@ -134,7 +156,7 @@ def staff_stale_feed_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     table = staff_copies(spark, data_dir, "staff_stale")
     rows = []
     for file_name, feed_date in ((NEXT_FILE, NEXT_DATE), (FIRST_FILE, FIRST_DATE)):
-        result = try_load(spark, table, _staff_feed(spark, data_dir, file_name), feed_date)
+        result = try_load(spark, table, _staff_feed(spark, data_dir, file_name), feed_date, source=file_name)
         rows.append((file_name, feed_date, result.accepted, *_counts(spark, table)))
     return spark.createDataFrame(
         rows, "file_name STRING, feed_date STRING, accepted BOOLEAN, snapshot_rows BIGINT, history_rows BIGINT"
@@ -161,7 +183,7 @@ def assign_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the assignment table on its composite key; the snapshot read back."""
     table = TrackedTable.in_database(fresh_database(spark, "assign_first"), "assign", ASSIGN_SPEC)
     feed = extract(read_table(spark, data_dir, "assign_feed"), ASSIGN_FIRST_FILE)
-    initial_load(spark, table, feed, "2026-03-02")
+    initial_load(spark, table, feed, "2026-03-02", source=ASSIGN_FIRST_FILE)
     return table.read_snapshot(spark)
 
 
@@ -198,15 +220,15 @@ def directory_extract(spark: SparkSession, data_dir: str, file_name: str) -> Dat
 def directory_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first directory extract loaded as all inserts; the snapshot read back."""
     table = TrackedTable.in_database(fresh_database(spark, "directory_first"), "directory", DIRECTORY_SPEC)
-    initial_load(spark, table, directory_extract(spark, data_dir, DIRECTORY_FIRST_FILE), DIRECTORY_FIRST_DATE)
+    initial_load(spark, table, directory_extract(spark, data_dir, DIRECTORY_FIRST_FILE), DIRECTORY_FIRST_DATE, source=DIRECTORY_FIRST_FILE)
     return table.read_snapshot(spark)
 
 
 def directory_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first directory extract, then the next one by hash comparison; the history."""
     table = TrackedTable.in_database(fresh_database(spark, "directory_daily"), "directory", DIRECTORY_SPEC)
-    initial_load(spark, table, directory_extract(spark, data_dir, DIRECTORY_FIRST_FILE), DIRECTORY_FIRST_DATE)
-    load(spark, table, directory_extract(spark, data_dir, DIRECTORY_NEXT_FILE), DIRECTORY_NEXT_DATE)
+    initial_load(spark, table, directory_extract(spark, data_dir, DIRECTORY_FIRST_FILE), DIRECTORY_FIRST_DATE, source=DIRECTORY_FIRST_FILE)
+    load(spark, table, directory_extract(spark, data_dir, DIRECTORY_NEXT_FILE), DIRECTORY_NEXT_DATE, source=DIRECTORY_NEXT_FILE)
     return table.read_history(spark)
 
 
@@ -214,12 +236,8 @@ def directory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every directory extract loaded in date order; the final snapshot."""
     table = TrackedTable.in_database(fresh_database(spark, "directory_replay"), "directory", DIRECTORY_SPEC)
     plan = load_plan(read_table(spark, data_dir, "feed_files"), "directory")
-    for i, (feed_date, file_name) in enumerate(plan):
-        feed = directory_extract(spark, data_dir, file_name)
-        if i == 0:
-            initial_load(spark, table, feed, feed_date)
-        else:
-            load(spark, table, feed, feed_date)
+    feeds = ((feed_date, file_name, directory_extract(spark, data_dir, file_name)) for feed_date, file_name in plan)
+    successive_loads(spark, table, feeds, first_load=True)
     return table.read_snapshot(spark)
 
 
@@ -240,7 +258,7 @@ def spec_driven_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = []
         for i, (feed_date, file_name) in enumerate(load_plan(feed_files, s.entity)):
             feed = _entity_extract(spark, data_dir, s.entity, file_name)
-            result = initial_load(spark, table, feed, feed_date) if i == 0 else load(spark, table, feed, feed_date)
+            result = (initial_load if i == 0 else load)(spark, table, feed, feed_date, source=file_name)
             c = result.counts
             rows.append((s.entity, feed_date, c["I"], c["U"], c["D"], c["N"], result.snapshot_rows))
         return rows

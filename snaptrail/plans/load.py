@@ -3,10 +3,10 @@
 A load runs in this order, and the order is what makes it safe to retry:
 
 1. Check the feed's columns against the snapshot's business columns (nothing written on error).
-2. If staging was written for this very source and date but the snapshot doesn't name them, a
-   previous run of this load stopped while it replaced the snapshot: replace it from staging
-   again and finish. If the snapshot is empty but staging holds rows of another load, restore
-   the snapshot from staging first.
+2. If staging names a source and date that the snapshot doesn't name, a load stopped while it
+   replaced the snapshot: replace it from staging again. If that was this load, it is finished;
+   otherwise go on with the extract at hand. If the snapshot is empty but staging holds rows,
+   restore the snapshot from staging first.
 3. Refuse a run date earlier than the latest history date (nothing written).
 4. Classify the feed against the snapshot once; an empty snapshot makes every row an insert.
 5. For a run date that history already holds, go ahead only if the new change set is empty or
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,6 +70,8 @@ class TrackedTable:
     snapshot: str
     history: str
     staging: str
+    #: Whether a stop can leave the snapshot empty, as copying staging into it does.
+    emptied_by_stops: ClassVar[bool] = True
 
     @classmethod
     def in_database(cls, database: str, entity: str, spec: ChangeSpec) -> "TrackedTable":
@@ -80,11 +83,22 @@ class TrackedTable:
         )
 
     def create(self, spark: SparkSession, business: T.StructType) -> "TrackedTable":
-        """Create the snapshot and history tables (staging is created by the first load)."""
-        create_snapshot_table(spark, self.snapshot, business)
-        create_history_table(spark, self.history, business)
+        """Create the snapshot and history tables where they don't exist (staging is created by the first load)."""
+        if not table_exists(spark, self.snapshot):
+            create_snapshot_table(spark, self.snapshot, business)
+        if not table_exists(spark, self.history):
+            create_history_table(spark, self.history, business)
         return self
 
+    def opened(self, spark: SparkSession) -> "TrackedTable":
+        """The table as the next load is to see it."""
+        return self
+
+    def publish(self, spark: SparkSession, source: str, run_date: str) -> None:
+        """Make the staged rows the snapshot, and note where they come from."""
+        replace_snapshot_from_staging(spark, self.staging, self.snapshot)
+        record_source(spark, self.snapshot, source, run_date)
+
     def widen(self, spark: SparkSession, feed: DataFrame) -> None:
         """Give all tables the columns that a feed brings and they lack, NULL in every stored row.
 
@@ -117,37 +131,55 @@ class LoadResult:
 
 SOURCE_PROPERTY = "snaptrail.loaded_from"
 DATE_PROPERTY = "snaptrail.loaded_date"
+#: On a staging table: source and date of the snapshot that it is to replace.
+BASE_PROPERTY = "snaptrail.replaces"
 
 
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _recorded_source(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return props.get(SOURCE_PROPERTY), props.get(DATE_PROPERTY)
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
 
+def properties_sql(values: dict[str, str]) -> str:
+    return ", ".join(f"'{name}' = '{_sql_text(value)}'" for name, value in values.items())
 
-def record_source(spark: SparkSession, name: str, source: str, run_date: str) -> None:
+
+def record_source(spark: SparkSession, name: str, source: str, run_date: str, base: str | None = None) -> None:
     """Notes on a table which delivered file and date its rows come from."""
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{_sql_text(source)}', '{DATE_PROPERTY}' = '{run_date}')")
+    notes = {SOURCE_PROPERTY: source, DATE_PROPERTY: run_date} | ({} if base is None else {BASE_PROPERTY: base})
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties_sql(notes)})")
 
 
 def last_loaded_source(spark: SparkSession, table: TrackedTable) -> tuple[str | None, str | None]:
     """The file name and date of the last load that replaced the snapshot, if recorded."""
-    return _recorded_source(spark, table.snapshot)
+    notes = table_properties(spark, table.snapshot)
+    return notes.get(SOURCE_PROPERTY), notes.get(DATE_PROPERTY)
+
+
+def _base(loaded: tuple[str | None, str | None]) -> str:
+    return " ".join(map(str, loaded))
 
 
-def _finish_stopped_swap(spark: SparkSession, table: TrackedTable, source: str, run_date: str) -> LoadResult | None:
-    """Completes a load of this source and date that stopped while it replaced the snapshot; None if there is none."""
-    this = (source, run_date)
-    if not table_exists(spark, table.staging) or _recorded_source(spark, table.staging) != this or last_loaded_source(spark, table) == this:
+def finish_stopped_load(spark: SparkSession, table: TrackedTable) -> tuple[str, str] | None:
+    """Publishes a snapshot that was staged completely but not published; its source and date, or None."""
+    if not table_exists(spark, table.staging):
+        return None
+    notes, loaded = table_properties(spark, table.staging), last_loaded_source(spark, table)
+    staged = (notes.get(SOURCE_PROPERTY), notes.get(DATE_PROPERTY))
+    if staged == loaded or notes.get(BASE_PROPERTY) != _base(loaded):
         return None
-    replace_snapshot_from_staging(spark, table.staging, table.snapshot)
-    record_source(spark, table.snapshot, source, run_date)
+    table.publish(spark, *staged)
+    return staged
+
+
+def _finished(spark: SparkSession, table: TrackedTable, run_date: str) -> LoadResult:
+    """The result of a load that an earlier run had written almost completely."""
     counts = dict.fromkeys(TAGS, 0)
     written = table.read_history(spark).where(F.col(REC_EFF_DT) == run_date)
-    kept = spark.table(table.staging).where(F.col(ROW_OPERN) == UNCHANGED)
+    kept = table.read_snapshot(spark).where(F.col(ROW_OPERN) == UNCHANGED)
     for row in written.select(ROW_OPERN).union(kept.select(ROW_OPERN)).groupBy(ROW_OPERN).count().collect():
         counts[row[0]] = row["count"]
     return LoadResult(run_date=run_date, accepted=True, counts=counts)
@@ -182,19 +214,23 @@ def load(
 ) -> LoadResult:
     """Load one complete extract dated ``run_date`` (first or incremental load).
 
-    ``source`` names the delivered file, or the date where it has no name. It is recorded on the
-    staging table before the snapshot is replaced and on the snapshot table after it (see
-    :func:`last_loaded_source`), so a retry can tell how far the load came.
+    ``source`` names the delivered file. It is recorded on the staging table before the snapshot is
+    replaced and on the snapshot table after it (see :func:`last_loaded_source`), so a retry can tell
+    how far the load came. An extract without a name is never taken for one loaded before: after a
+    stop, what was staged is published and the extract then counts as another one for its date.
     """
     check_run_date(run_date)
-    source = source or run_date
+    source = source or f"unnamed extract {uuid.uuid4().hex}"
+    table = table.opened(spark)
     stored_schema = spark.table(table.snapshot).schema
     check_feed_schema(feed, stored_schema)
-    if finished := _finish_stopped_swap(spark, table, source, run_date):
-        return finished
+    if finished := finish_stopped_load(spark, table):
+        if finished == (source, run_date):
+            return _finished(spark, table, run_date)
+        table = table.opened(spark)
     stored = table.read_snapshot(spark)
     snapshot_empty = stored.isEmpty()
-    if snapshot_empty and restore_interrupted_swap(spark, table, snapshot_empty):
+    if snapshot_empty and table.emptied_by_stops and restore_interrupted_swap(spark, table, snapshot_empty):
         stored, snapshot_empty = table.read_snapshot(spark), False
 
     dates = history_dates(spark, table.history)
@@ -219,9 +255,8 @@ def load(
         write_history_partition(spark, changes, table.history)
         staged, kept = _count_tags(next_snapshot(classified), f"kept_{run_date}", (UNCHANGED,))
         write_staging(spark, staged, table.staging, stored_schema.fieldNames())
-        record_source(spark, table.staging, source, run_date)
-        replace_snapshot_from_staging(spark, table.staging, table.snapshot)
-        record_source(spark, table.snapshot, source, run_date)
+        record_source(spark, table.staging, source, run_date, base=_base(last_loaded_source(spark, table)))
+        table.publish(spark, source, run_date)
     finally:
         classified.unpersist()
     counts = {**{t: int(n) for t, n in changed.get.items()}, **{t: int(n) for t, n in kept.get.items()}}
@@ -236,22 +271,25 @@ def try_load(spark, table: TrackedTable, feed: DataFrame, run_date: str, **kw) -
         return LoadResult(run_date=run_date, accepted=False, reason=str(exc))
 
 
-def initial_load(spark, table: TrackedTable, feed: DataFrame, run_date: str) -> LoadResult:
-    """First load of a new tracked table: create both tables, then load every row as an insert."""
+def initial_load(spark, table: TrackedTable, feed: DataFrame, run_date: str, source: str | None = None) -> LoadResult:
+    """First load of a new tracked table: create both tables, then load every row as an insert.
+
+    After a stop it can be called again: tables that exist are kept, and the load is finished.
+    """
     table.create(spark, business_schema(feed.schema))
-    return load(spark, table, feed, run_date)
+    return load(spark, table, feed, run_date, source=source)
 
 
 def successive_loads(spark, table: TrackedTable, feeds, first_load: bool = False, **kw) -> list[LoadResult]:
-    """Load ``(run_date, feed)`` pairs strictly in the given order; each sees the last one's state.
+    """Load ``(run_date, source, feed)`` triples strictly in the given order; each sees the last one's state.
 
-    With ``first_load`` the tables are created by the first pair's load. Each load reads the
+    With ``first_load`` the tables are created by the first one's load. Each load reads the
     snapshot back from its table, so the lineage of one load never reaches into the previous one.
     """
     results = []
-    for i, (run_date, feed) in enumerate(feeds):
+    for i, (run_date, source, feed) in enumerate(feeds):
         if i == 0 and first_load:
-            results.append(initial_load(spark, table, feed, run_date))
+            results.append(initial_load(spark, table, feed, run_date, source=source))
         else:
-            results.append(load(spark, table, feed, run_date, **kw))
+            results.append(load(spark, table, feed, run_date, source=source, **kw))
     return results

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from snaptrail import ChangeSpec
+from snaptrail.plans import restate
 from snaptrail.plans.guard import guarded_load
 from snaptrail.plans.load import TrackedTable, initial_load, load
 from snaptrail.plans.restate import apply_delivery, history_changes, start_states
@@ -106,3 +107,25 @@ def test_csv_dialect_is_given_as_options(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("k;v\n'1';'it''s; two\nlines '\n'2';''\n'3';NONE\n", newline="")
     read = read_csv_feed(spark, str(tmp_path), spark.createDataFrame([], FEED).schema, header=True, sep=";", quote="'", escape="'", nullValue="NONE", multiLine=True)
     assert bag(read) == Counter([(1, "it's; two\nlines "), (2, ""), (3, None)])
+
+
+@pytest.mark.parametrize("stop", ["write_history_partition", "replace_snapshot_from_staging"])
+def test_a_stopped_delivery_is_logged_once(spark, monkeypatch, stop):
+    table = TrackedTable.in_database(fresh_database(spark, "restated"), "t", ChangeSpec("k"))
+    initial_load(spark, table, spark.createDataFrame([(1, "a")], FEED), "2026-01-01")
+    states = fresh_database(spark, "states")
+    start_states(spark, table, states)
+    extracts, write = {"2026-01-02": spark.createDataFrame([(1, "b")], FEED)}, getattr(restate, stop)
+
+    def stopped(*args):
+        if table.history in args or table.snapshot in args:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(restate, stop, stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            apply_delivery(spark, table, states, extracts, "2026-01-02", "file")
+    apply_delivery(spark, table, states, extracts, "2026-01-02", "file")
+    assert bag(history_changes(spark, states)) == Counter([("file", 1, "b", "U", "2026-01-02", 0, 1)])
+    assert bag(table.read_snapshot(spark)) == Counter([(1, "b", "U", "2026-01-02")])
