@@ -46,13 +46,13 @@ def approx_distinct_keys(feed_table: DataFrame, key: str, file_col: str = "file_
     return feed_table.groupBy(col(file_col)).agg(F.approx_count_distinct(col(key), rsd).cast("bigint").alias("approx_keys"))
 
 
-def _fingerprint(columns, types) -> Column:
-    """A 64-bit fingerprint of values that tells NULL from empty and keeps array positions.
+def value_fingerprint(columns, types, seed: int | None = None) -> Column:
+    """A 64-bit fingerprint of values that tells NULL from empty and keeps array positions; each ``seed`` gives another.
 
     Each value is hashed together with its NULL flag; an array contributes its size and its
     elements with their NULL flags, so ``[a, NULL]`` and ``[NULL, a]`` differ.
     """
-    parts = []
+    parts = [] if seed is None else [F.lit(seed)]
     for c in columns:
         v = col(c)
         parts.append(v.isNull())
@@ -78,7 +78,7 @@ def changed_share_per_date(
     types = {f.name: f.dataType for f in feed_table.schema.fields}
     counted = feed_table.join(plan.select(date_col, file_col), [date_col, file_col], "left_semi")
     per_key = counted.where(col(key).isNotNull()).groupBy(date_col, key).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(_fingerprint(tracked, types)).alias("_fp")
+        F.count(F.lit(1)).alias("_n"), F.first(value_fingerprint(tracked, types)).alias("_fp")
     ).where(F.col("_n") == 1)
     # One row per date, so numbering them takes no more than one small task.
     dates = plan.select(date_col).distinct().withColumn("_i", F.row_number().over(Window.orderBy(date_col)))
