@@ -42,7 +42,7 @@ CONTEXT = 2
 #: What a shorter context says weighs as much as so many occurrences of the longer one.
 PRIOR = 50.0
 #: Bytes of text whose rows of words are sent together, and for which one more task counts them.
-_SLICE_BYTES, _SHARD_BYTES = 8 << 20, 8 << 20
+_SLICE_BYTES, _SHARD_BYTES = 4 << 20, 16 << 20
 _CACHE = 1 << 20
 
 

@@ -20,18 +20,22 @@ from snaptrail.llm.storage import stored
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
 
 
+def _leading(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the entries of each row those with the ``k`` highest scores, ties to smaller ids."""
+    order = np.lexsort((ids, -scores, row))
+    row, ids, scores = row[order], ids[order], scores[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], ids[first], scores[first]
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, id and score of the ``k`` highest scores of each row, ties to smaller ids; ``ids`` ascend."""
+    """Row, id and score of the ``k`` highest scores of each row, ties to smaller ids."""
     if scores.shape[1] > k:
         least = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
         row, at = np.nonzero(scores >= least[:, None])
     else:
         row, at = np.nonzero(np.ones(scores.shape, bool))
-    values = scores[row, at]
-    order = np.lexsort((ids[at], -values, row))
-    row, at, values = row[order], at[order], values[order]
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[place < k], ids[at[place < k]], values[place < k]
+    return _leading(row, ids[at], scores[row, at].astype(np.int64), k)
 
 
 def scatter_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -76,7 +80,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], block=block, size=size) -> Iterator[pa.RecordBatch]:
             query_ids, weights = block.value
+            held = (np.zeros(0, np.int64),) * 3
             for batch in batches:
+                found = [held]
                 for at in range(0, len(batch), CANDIDATE_BLOCK):
                     part = batch.slice(at, CANDIDATE_BLOCK)
                     own = part["vec_id"].to_numpy()
@@ -92,7 +98,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                             scores[row, np.flatnonzero(itself)[place]] = np.iinfo(scores.dtype).min
                         row, vec_id, score = _best(scores, own, k)
                         real = vec_id != asked[row]
-                        yield pa.record_batch([pa.array(asked[row[real]]), pa.array(vec_id[real]), pa.array(score[real].astype(np.int64))], names=["query_id", "vec_id", "score"])
+                        found.append((first + row[real], vec_id[real], score[real]))
+                held = _leading(*map(np.concatenate, zip(*found)), k)
+            yield pa.record_batch([pa.array(query_ids[held[0]]), pa.array(held[1]), pa.array(held[2])], names=["query_id", "vec_id", "score"])
 
         found.append(stored(vectors.mapInArrow(search, "query_id long, vec_id long, score long")))
     if not found:

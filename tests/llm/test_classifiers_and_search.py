@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from snaptrail.llm.quality import document_quality, isotonic, score_quality
+from snaptrail.llm import topk
 from snaptrail.llm.topk import top_k, whole_vectors
 from snaptrail.llm.toxicity import INPUTS, ToxicityModel, document_toxicity, score_toxicity
 
@@ -71,3 +72,17 @@ def test_top_k_equals_brute_force(spark):
     assert got == wanted
     few = vectors.where("vec_id < 3")
     assert top_k(few, few.where("vec_id = 0"), 7).count() == 2 and top_k(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_blocks_of_queries_and_batches_change_nothing(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i // 2 * 2, [rng.randint(-3, 3) for _ in range(5)]) for i in range(900)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    queries = vectors.where("vec_id % 20 = 0")
+    whole = sorted(map(tuple, top_k(vectors, queries, 6).collect()))
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 20)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        assert sorted(map(tuple, top_k(vectors, queries, 6).collect())) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
