@@ -51,6 +51,13 @@ def staff_copies(spark: SparkSession, data_dir: str, prefix: str = "staff_load")
     return seed_tables(spark, table, read_table(spark, data_dir, "staff_snapshot"), read_table(spark, data_dir, "staff_history"))
 
 
+def published_copies(spark: SparkSession, data_dir: str, prefix: str, **kw) -> PublishedTable:
+    """The same copies with the snapshot behind a view, which saves a write for each load."""
+    database = fresh_database(spark, prefix)
+    table = PublishedTable(STAFF_SPEC, *(new_table_name(database, name) for name in ("staff_snapshot", "staff_history", "staff_rows")), **kw)
+    return table.start_from(spark, read_table(spark, data_dir, "staff_snapshot"), read_table(spark, data_dir, "staff_history"))
+
+
 def _staff_feed(spark, data_dir, file_name):
     return extract(read_table(spark, data_dir, "staff_feed"), file_name)
 
@@ -85,7 +92,7 @@ def replay(spark: SparkSession, table: TrackedTable, feed_table: DataFrame, plan
 
 
 def _staff_replay(spark, data_dir) -> tuple[TrackedTable, list]:
-    table = staff_copies(spark, data_dir, "staff_replay")
+    table = published_copies(spark, data_dir, "staff_replay")
     plan = load_plan(read_table(spark, data_dir, "feed_files"), "staff")
     replay(spark, table, read_table(spark, data_dir, "staff_feed"), plan)
     return table, plan
@@ -111,11 +118,9 @@ def staff_published_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staff extract loaded in date order while readers query the snapshot under one name.
 
     For each load, what they see before it, when the next snapshot is written, and after it."""
-    database, seen = fresh_database(spark, "staff_published"), []
-    name = new_table_name(database, "staff")
-    look = lambda moment: seen.append((feed_date, moment, *_tag_counts(spark.table(name))))
-    table = PublishedTable(STAFF_SPEC, name, new_table_name(database, "staff_history"), new_table_name(database, "staff_rows"), lambda _: look("written"))
-    table.start_from(spark, read_table(spark, data_dir, "staff_snapshot"), read_table(spark, data_dir, "staff_history"))
+    seen = []
+    look = lambda moment: seen.append((feed_date, moment, *_tag_counts(spark.table(table.snapshot))))
+    table = published_copies(spark, data_dir, "staff_published", before_publish=lambda _: look("written"))
     feeds = read_table(spark, data_dir, "staff_feed")
     for feed_date, file_name in load_plan(read_table(spark, data_dir, "feed_files"), "staff"):
         look("before")
