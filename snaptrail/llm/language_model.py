@@ -149,12 +149,24 @@ class Trie:
 
 
 class WordScorer:
-    """Scores of words; remembers recent ones."""
+    """Scores of words; remembers recent ones, and recent rows of characters."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.trie = Trie(arrays)
         self.end = float(self.trie.log_probabilities(np.array([_END_CODE], np.uint64))[0])
         self.keys, self.known = np.zeros(_CACHE, np.uint64), np.zeros(_CACHE)
+        self.codes, self.chances = np.zeros(_CACHE, np.uint64), np.zeros(_CACHE)
+
+    def _chances(self, codes: np.ndarray) -> np.ndarray:
+        """The trie's log-probabilities; rows of characters that came up lately aren't looked up again."""
+        slots = (codes * _ROW_STEP >> np.uint64(44)).astype(np.int64)
+        found, missing = self.chances[slots], np.flatnonzero(self.codes[slots] != codes)
+        new, which = np.unique(codes[missing], return_inverse=True)
+        looked_up = self.trie.log_probabilities(new)
+        found[missing] = looked_up[which]
+        into = (new * _ROW_STEP >> np.uint64(44)).astype(np.int64)
+        self.codes[into], self.chances[into] = new, looked_up
+        return found
 
     def of(self, words: WordSlice, keys: np.ndarray) -> np.ndarray:
         """The log-probability of the spelling of each word."""
@@ -164,7 +176,7 @@ class WordScorer:
         found = np.zeros(len(new))
         for at in range(0, len(new), 20_000):
             codes, owner = _codes(words, missing[first[at : at + 20_000]])
-            found[at : at + 20_000] = np.bincount(owner, self.trie.log_probabilities(codes), len(first[at : at + 20_000]))
+            found[at : at + 20_000] = np.bincount(owner, self._chances(codes), len(first[at : at + 20_000]))
         scores[missing] = found[which]
         into = (new >> np.uint64(44)).astype(np.int64)
         self.keys[into], self.known[into] = new, found
@@ -190,7 +202,8 @@ class Tokens:
     """The words of a slice of texts, each text between a start and an end sign.
 
     ``keys[asked[n]]`` names each token with the n tokens before it; ``keys`` is rising. The lowest
-    bit marks single tokens that count as words.
+    bit marks single tokens that count as words. Rows of tokens have 43 bits of a hash, which take less
+    space than the 55 of single ones; of a billion rows, one in 10,000 is counted together with another.
     """
 
     text: np.ndarray
@@ -212,7 +225,7 @@ def _tokens(words: WordSlice, hashes: np.ndarray) -> Tokens:
     keys[0][first] ^= np.uint64(1)
     for length in range(1, CONTEXT + 1):
         rows = mix(np.append(np.uint64(0), rows[:-1]) * _ROW_STEP + token)
-        keys.append(np.where(place >= length, rows >> np.uint64(9) << np.uint64(1), 0))
+        keys.append(np.where(place >= length, rows >> np.uint64(21) << np.uint64(13), 0))
     keys, asked = np.unique(np.concatenate(keys), return_inverse=True)
     return Tokens(text, place, keys, asked.reshape(CONTEXT + 1, -1))
 
@@ -235,7 +248,7 @@ def _log2(counts: np.ndarray) -> np.ndarray:
 
 def _as_bytes(texts: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as out:
         out.write_batch(texts)
     return sink.getvalue().to_pybytes()
 
