@@ -41,7 +41,7 @@ def staff_stream_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_stream(spark, data_dir, "staff_feed")
     cols = business_columns(source)
     loader = file_loader(table, deliveries, log, lambda rows: rows.select(*cols))
-    run_file_loads(source, loader, f"{checkpoint_root(spark)}/{database}/staff_loads")
+    run_file_loads(source, loader, f"{checkpoint_root(spark)}/{database}/staff_loads", new_table_name(database, "staff_arrivals"))
     return spark.table(log).select("file_name", "feed_date", "accepted", "n_i", "n_u", "n_d")
 
 
@@ -54,7 +54,7 @@ def directory_stream_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     create_load_log(spark, log)
     deliveries = read_table(spark, data_dir, "feed_files").where(F.col("entity") == "directory")
     loader = file_loader(table, deliveries, log, lambda rows: parse_csv_lines(rows, DIRECTORY_SCHEMA, keep=()))
-    run_file_loads(table_stream(spark, data_dir, "dir_lines"), loader, f"{checkpoint_root(spark)}/{database}/directory_loads")
+    run_file_loads(table_stream(spark, data_dir, "dir_lines"), loader, f"{checkpoint_root(spark)}/{database}/directory_loads", new_table_name(database, "directory_arrivals"))
     return table.read_history(spark)
 
 

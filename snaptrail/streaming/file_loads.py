@@ -1,14 +1,14 @@
 """Loads driven by arriving files, with Structured Streaming.
 
-Delivered files land in a folder; a file stream source picks up each one once it is complete
-(files appear atomically), and every micro-batch is handed to ``foreachBatch``. Inside a batch
-the files are loaded one at a time in landing order, each as one daily load that may be
-refused (stale date, conflicting rerun). Every outcome is appended to a load log table.
-
-Exactly once: the stream's checkpoint makes Spark hand over each batch until it commits, and
-a file that the same batch already logged is skipped, so a batch replayed after a stop does not
-load a file twice. Rows that arrive for a file loaded by an earlier batch are an error: a file
-is one complete extract, and its missing keys were taken for deletions.
+Delivered rows are read as a stream. A file's rows may come in several batches, so every batch is
+first added to a table of arrivals, by file; when the available input is read, the files are loaded
+one at a time in landing order, each as one daily load that may be refused (stale date, conflicting
+rerun). Every outcome is appended to a load log table. Where files appear whole, batches can also be
+loaded directly.
+
+Exactly once: the stream's checkpoint makes Spark hand over each batch until it commits, a repeated
+batch replaces its own arrivals, and a logged file is skipped. Rows that arrive for a file loaded
+earlier are an error: a file is one complete extract, and its missing keys were taken for deletions.
 """
 
 from __future__ import annotations
@@ -20,9 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snaptrail.functions.naming import col
 from snaptrail.plans.load import TrackedTable, last_loaded_source, try_load
+from snaptrail.sinks.tables import DYNAMIC_OPTION
 from snaptrail.spec import FeedSchemaError
 
+#: In the table of arrivals, the batch that brought a row.
+BATCH = "_batch"
+
 LOG_SCHEMA = "file_name STRING, feed_date STRING, accepted BOOLEAN, n_i BIGINT, n_u BIGINT, n_d BIGINT, batch_id BIGINT"
 
 
@@ -65,41 +70,78 @@ def file_loader(
     ``to_feed`` turns one file's arrived rows into the extract to load.
     """
 
+    def load_rows(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        names = [r[0] for r in rows.select(F.col(file_col)).distinct().collect()]
+        ordered = landing_order(deliveries, names)
+        done = _logged_files(spark, log_table, names, batch_id)
+        for row in ordered:
+            if row.file_name in done:
+                continue
+            if last_loaded_source(spark, table) == (row.file_name, row.feed_date):
+                # Loaded before a stop that came ahead of its log entry: record it as done.
+                accepted, counts = True, _stored_counts(spark, table, row.feed_date)
+            else:
+                feed = to_feed(rows.where(F.col(file_col) == row.file_name))
+                try:
+                    result = try_load(spark, table, feed, row.feed_date, source=row.file_name)
+                except FeedSchemaError:
+                    result = None
+                accepted = bool(result is not None and result.accepted)
+                counts = result.counts if accepted else {"I": 0, "U": 0, "D": 0}
+            entry = [(row.file_name, row.feed_date, accepted, counts["I"], counts["U"], counts["D"], batch_id)]
+            spark.createDataFrame(entry, LOG_SCHEMA).write.insertInto(log_table)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            names = batch.select(F.col(file_col).alias("_arrived")).distinct()
-            ordered = (
-                deliveries.join(names, F.col("file_name") == F.col("_arrived"), "inner")
-                .orderBy("landed_at", "file_name")
-                .select("file_name", "feed_date")
-                .collect()
-            )
-            done = _logged_files(spark, log_table, [row.file_name for row in ordered], batch_id)
-            for row in ordered:
-                if row.file_name in done:
-                    continue
-                if last_loaded_source(spark, table) == (row.file_name, row.feed_date):
-                    # Loaded before a stop that came ahead of its log entry: record it as done.
-                    accepted, counts = True, _stored_counts(spark, table, row.feed_date)
-                else:
-                    feed = to_feed(batch.where(F.col(file_col) == row.file_name))
-                    try:
-                        result = try_load(spark, table, feed, row.feed_date, source=row.file_name)
-                    except FeedSchemaError:
-                        result = None
-                    accepted = bool(result is not None and result.accepted)
-                    counts = result.counts if accepted else {"I": 0, "U": 0, "D": 0}
-                entry = [(row.file_name, row.feed_date, accepted, counts["I"], counts["U"], counts["D"], batch_id)]
-                spark.createDataFrame(entry, LOG_SCHEMA).write.insertInto(log_table)
+            load_rows(batch, batch_id)
         finally:
             batch.unpersist()
 
-    handle.tables = (table.snapshot, table.history, table.staging, log_table)
+    handle.tables, handle.load_rows, handle.deliveries = (table.snapshot, table.history, table.staging, log_table), load_rows, deliveries
+    handle.log_table, handle.file_col = log_table, file_col
     return handle
 
 
+def landing_order(deliveries: DataFrame, names: list[str]) -> list:
+    """``file_name`` and ``feed_date`` of these files in landing order; an error if the delivery log lacks one."""
+    ordered = deliveries.where(F.col("file_name").isin(names)).orderBy("landed_at", "file_name").select("file_name", "feed_date").collect()
+    if unlisted := sorted(set(names) - {row.file_name for row in ordered}):
+        raise ValueError(f"files arrived that the delivery log doesn't list: {unlisted}")
+    return ordered
+
+
+def _keeper(arrivals: str, file_col: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch's rows to a table by file and batch; a repeated batch replaces its own."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        columns = [col(c) for c in batch.columns if c != file_col]
+        rows = batch.select(*columns, F.col(file_col), F.lit(batch_id).cast("long").alias(BATCH))
+        if not spark.catalog.tableExists(arrivals):
+            rows.limit(0).write.partitionBy(file_col, BATCH).option(DYNAMIC_OPTION, "dynamic").saveAsTable(arrivals)
+        rows.write.insertInto(arrivals, overwrite=True)
+
+    return keep
+
+
+def load_arrived(spark: SparkSession, arrivals: str, loader) -> None:
+    """Loads the files in the arrivals table that aren't logged, in landing order, each with all its rows.
+
+    A file that is logged and got more rows since is an error: it was loaded without them.
+    """
+    if not spark.catalog.tableExists(arrivals):
+        return
+    arrived = spark.table(arrivals)
+    last = {r[0]: r[1] for r in arrived.groupBy(loader.file_col).agg(F.max(BATCH)).collect()}
+    logged = {r.file_name: r.batch_id for r in spark.table(loader.log_table).select("file_name", "batch_id").collect()}
+    if late := sorted(name for name, batch in last.items() if logged.get(name, batch) != batch):
+        raise ValueError(f"rows arrived for files that were loaded before: {late}")
+    for row in landing_order(loader.deliveries, [name for name in last if name not in logged]):
+        loader.load_rows(arrived.where(F.col(loader.file_col) == row.file_name).drop(BATCH), last[row.file_name])
+
+
 def refresh_tables(spark: SparkSession, names) -> None:
     """Drop the caller's cached file listings of tables a stream wrote.
 
@@ -111,9 +153,18 @@ def refresh_tables(spark: SparkSession, names) -> None:
             spark.catalog.refreshTable(name)
 
 
-def run_file_loads(source: DataFrame, loader: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Start the stream over ``source``, process every file available now, then stop."""
-    query = source.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_file_loads(source: DataFrame, loader: Callable[[DataFrame, int], None], checkpoint: str, arrivals: str | None = None) -> StreamingQuery:
+    """Start the stream over ``source``, process every file available now, then stop.
+
+    With ``arrivals``, the name of a table, a file's rows may be spread over batches: all are kept there
+    first, and files are loaded once the available input is read. Without it every batch holds whole files.
+    """
+    spark = source.sparkSession
+    keep = _keeper(arrivals, loader.file_col) if arrivals else loader
+    query = source.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    refresh_tables(source.sparkSession, getattr(loader, "tables", ()))
+    if arrivals:
+        refresh_tables(spark, [arrivals])
+        load_arrived(spark, arrivals, loader)
+    refresh_tables(spark, getattr(loader, "tables", ()))
     return query

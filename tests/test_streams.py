@@ -102,3 +102,34 @@ def test_file_loaded_before_its_log_entry_is_not_loaded_again(spark):
     assert [tuple(r)[:6] for r in spark.table(log).collect()] == [("d1.parquet", "2024-01-01", True, 2, 0, 0)]
     assert table.read_history(spark).count() == 2
     assert Counter(r.row_opern for r in table.read_snapshot(spark).collect()) == {"I": 2}
+
+
+def test_a_file_spread_over_batches_is_loaded_whole(spark):
+    landing, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    database = fresh_database(spark, "stream_parts")
+    table = TrackedTable.in_database(database, "t", ChangeSpec("k"))
+    table.create(spark, spark.createDataFrame([], "k BIGINT, a STRING").schema)
+    log, arrivals = new_table_name(database, "load_log"), new_table_name(database, "arrivals")
+    create_load_log(spark, log)
+    deliveries = spark.createDataFrame([("b", "2024-01-02", 2), ("a", "2024-01-01", 1)], "file_name STRING, feed_date STRING, landed_at INT")
+    loader = file_loader(table, deliveries, log, lambda rows: rows.select("k", "a"))
+    stream = lambda: spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    _land(landing, "1.parquet", {"file_name": ["a", "b"], "k": [1, 1], "a": ["x", "y"]})
+    _land(landing, "2.parquet", {"file_name": ["b", "a"], "k": [3, 2], "a": ["z", "x"]})
+    for _ in range(2):
+        run_file_loads(stream(), loader, checkpoint, arrivals)
+        outcomes = {r.file_name: (r.accepted, r.n_i, r.n_u, r.n_d) for r in spark.table(log).collect()}
+        assert outcomes == {"a": (True, 2, 0, 0), "b": (True, 1, 1, 1)} and spark.table(log).count() == 2
+    _land(landing, "3.parquet", {"file_name": ["b"], "k": [4], "a": ["late"]})
+    with pytest.raises(ValueError, match="loaded before.*b"):
+        run_file_loads(stream(), loader, checkpoint, arrivals)
+
+
+def test_files_missing_from_the_delivery_log_are_an_error(spark):
+    database = fresh_database(spark, "stream_unlisted")
+    table = TrackedTable.in_database(database, "t", ChangeSpec("k"))
+    log = new_table_name(database, "load_log")
+    create_load_log(spark, log)
+    deliveries = spark.createDataFrame([("a", "2024-01-01", 1)], "file_name STRING, feed_date STRING, landed_at INT")
+    with pytest.raises(ValueError, match="doesn't list.*unknown"):
+        file_loader(table, deliveries, log, lambda r: r)(spark.createDataFrame([("unknown", 1, "x")], FEED_SCHEMA), 0)
