@@ -22,6 +22,7 @@ the final step replaces the snapshot from the already-written staging table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -211,6 +212,7 @@ def load(
     run_date: str,
     skew: SkewPolicy | None = DEFAULT_SKEW,
     source: str | None = None,
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
 ) -> LoadResult:
     """Load one complete extract dated ``run_date`` (first or incremental load).
 
@@ -218,6 +220,8 @@ def load(
     replaced and on the snapshot table after it (see :func:`last_loaded_source`), so a retry can tell
     how far the load came. An extract without a name is never taken for one loaded before: after a
     stop, what was staged is published and the extract then counts as another one for its date.
+    ``split`` may set stored rows aside that the extract says nothing about: it gives the rows to
+    compare and those to keep as they are.
     """
     check_run_date(run_date)
     source = source or f"unnamed extract {uuid.uuid4().hex}"
@@ -241,7 +245,10 @@ def load(
     if snapshot_empty:
         classified = stamp_change_metadata(feed.select(*[col(c) for c in business]), INSERTED, run_date)
     else:
-        classified = classify(stored, feed.select(*[col(c) for c in business]), table.spec, run_date, skew=skew)
+        compared, kept_rows = split(stored) if split else (stored, None)
+        classified = classify(compared, feed.select(*[col(c) for c in business]), table.spec, run_date, skew=skew)
+        if kept_rows is not None:
+            classified = classified.unionByName(kept_rows.withColumn(ROW_OPERN, F.lit(UNCHANGED)))
     # Both writes read the classified rows; persisting them runs the join once per load.
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
