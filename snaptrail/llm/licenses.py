@@ -1,36 +1,40 @@
-"""Licence notices in documents, found through an index of rare licence words.
+"""Licence notices in documents, found through a positional index of rare licence words.
 
-Every notice has a key phrase that must be there in full. The index names the rarest word of each
-key phrase among all notices, and its place in the notice. Where a document has such a word, the
-places of the notice's other words follow; the key phrase is compared there, and the share of the
-notice's words that stand where they should is the score. Nothing but the document's own row is
-needed, so the scan moves no data.
+A template is a notice's whole passage, with a key phrase that must be there in full. The index names
+the rarest words of each key phrase, counted over all templates, and their places. Where a document
+has such words, each tells where the template would start; only starts on which the words agree are
+looked at further. There the key phrase is compared, and the share of the template's words that stand
+in their place is the score, so a reworded or cut notice scores less. Nothing but the document's own row
+is needed, so the scan moves no data.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Label, key phrase, and the notice's words before and after it.
+#: Label, key phrase, and the passage's words before and after it.
 NOTICES = [
     ("mit", "under the mit license", "", ""),
     ("apache-2", "apache license version 2", "", ""),
     ("cc-by-nc", "cc by nc", "", ""),
-    ("mit", "permission is hereby granted free of charge", "", "to any person obtaining a copy of this software"),
-    ("gpl", "gnu general public license", "under the", "version"),
-    ("lgpl", "gnu lesser general public license", "under the", "version"),
-    ("agpl", "gnu affero general public license", "under the", "version"),
-    ("mpl-2", "mozilla public license version 2", "under the", "0"),
-    ("bsd", "redistribution and use in source and binary forms", "", "with or without modification are permitted"),
+    ("mit", "permission is hereby granted free of charge", "", "to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    ("gpl", "gnu general public license", "you can redistribute it and or modify it under the terms of the", "as published by the free software foundation"),
+    ("lgpl", "gnu lesser general public license", "you can redistribute it and or modify it under the terms of the", "as published by the free software foundation"),
+    ("agpl", "gnu affero general public license", "you can redistribute it and or modify it under the terms of the", "as published by the free software foundation"),
+    ("mpl-2", "mozilla public license version 2", "this source code form is subject to the terms of the", "0"),
+    ("bsd", "redistribution and use in source and binary forms", "", "with or without modification are permitted provided that the following conditions are met"),
     ("cc-by", "cc by 4 0", "licensed under", ""),
     ("cc-by-sa", "cc by sa", "licensed under", "4 0"),
-    ("cc-by-nc", "creative commons attribution noncommercial", "under a", "license"),
+    ("cc-by-nc", "creative commons attribution noncommercial", "this work is licensed under a", "4 0 international license"),
     ("all-rights-reserved", "all rights reserved", "", ""),
 ]
+#: So many of a key phrase's rarest words are indexed, and must agree on where the template starts.
+INDEXED = 2
 #: The first so many notices are phrases that are counted wherever they stand.
 BASE_PHRASES = 3
 _BORDERS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -40,19 +44,16 @@ def _lowered(word: Column) -> Column:
     return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _notice_table() -> tuple[Column, Column, list[str]]:
-    """Literals: the notices' words and key phrases; the index from rare words to notices; its words."""
-    holding = Counter(w for _, key, before, after in NOTICES for w in {*key.split(), *before.split(), *after.split()})
-    rows, index = [], {}
-    for number, (label, key, before, after) in enumerate(NOTICES):
-        words = [*before.split(), *key.split(), *after.split()]
-        rare = min(key.split(), key=lambda w: holding[w])
-        at = len(before.split())
-        index.setdefault(rare, []).append((number, at + key.split().index(rare)))
-        texts = lambda values: F.array(*map(F.lit, values))
-        rows.append(F.struct(F.lit(label).alias("label"), texts(words).alias("words"), texts(key.split()).alias("key"), F.lit(at).alias("key_at")))
-    postings = [F.array(*(F.struct(F.lit(n).alias("notice"), F.lit(at).alias("at")) for n, at in found)) for found in index.values()]
-    return F.array(*rows), F.create_map(*(c for pair in zip(map(F.lit, index), postings) for c in pair)), list(index)
+def _templates() -> tuple[list[dict], list[str]]:
+    """The templates with the places of their indexed words, and all indexed words."""
+    passages = [[*before.split(), *key.split(), *after.split()] for _, key, before, after in NOTICES]
+    holding = Counter(word for words in passages for word in set(words))
+    found = []
+    for (label, key, before, _), words in zip(NOTICES, passages):
+        at, size = len(before.split()), len(key.split())
+        rarest = sorted(range(at, at + size), key=lambda place: (holding[words[place]], place))[:INDEXED]
+        found.append({"label": label, "words": words, "key": key.split(), "key_at": at, "rare": [(words[place], place) for place in rarest]})
+    return found, sorted({word for template in found for word, _ in template["rare"]})
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
@@ -62,14 +63,21 @@ def find_notices(docs: DataFrame) -> DataFrame:
     case. ``notices`` lists every place where a key phrase stands: the phrase's first ``word``
     (from 0), the ``notice``'s number, its ``label``, and the ``share`` of the notice's words that
     are in their place. A null or empty text has no words. Every row of ``docs`` gives one row,
-    repeated or null ids included; other columns are ignored.
+    repeated or null ids included; other columns are ignored, and an empty table gives an empty
+    result. Memory grows with the longest single text.
     """
-    notices, index, rare = _notice_table()
+    templates, rare = _templates()
+    texts = lambda values: F.array(*map(F.lit, values))
+    table = F.array(*(F.struct(F.lit(t["label"]).alias("label"), texts(t["words"]).alias("words"), texts(t["key"]).alias("key"), F.lit(t["key_at"]).alias("key_at")) for t in templates))
     words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _BORDERS), "")
     hits = F.filter(F.transform("words", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"))), lambda h: h["word"].isin(rare))
     scanned = docs.select(F.col("doc_id").cast("long"), words.alias("words")).select("*", hits.alias("hits"))
-    placed = F.flatten(F.transform("hits", lambda h: F.transform(F.element_at(index, h["word"]), lambda p: F.struct((h["at"] - p["at"]).alias("start"), p["notice"].alias("notice")))))
-    row = lambda c: F.get(notices, c["notice"])
+    starts = lambda word, place: F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["at"] - place)
+    agreed = [reduce(F.array_intersect, (starts(*posting) for posting in t["rare"])) for t in templates]
+    named = lambda number: lambda start: F.struct(start.alias("start"), F.lit(number).alias("notice"))
+    placed = F.concat(*(F.transform(found, named(number)) for number, found in enumerate(agreed)))
+    placed = F.when(F.size("hits") >= INDEXED, placed).otherwise(F.array().cast("array<struct<start: int, notice: int>>"))
+    row = lambda c: F.get(table, c["notice"])
     first = lambda c: c["start"] + row(c)["key_at"]
     stands = lambda c: (first(c) >= 0) & (F.transform(F.slice("words", F.greatest(first(c), F.lit(0)) + 1, F.size(row(c)["key"])), _lowered) == row(c)["key"])
     in_place = lambda c: F.size(F.filter(F.transform(row(c)["words"], lambda w, i: _lowered(F.get("words", c["start"] + i)) == w), lambda same: same))

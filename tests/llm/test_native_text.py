@@ -54,3 +54,18 @@ def test_notices_equal_a_plain_search(spark):
         assert got[doc_id].n_words == len(words)
         assert sorted((n.word, n.notice) for n in got[doc_id].notices) == places
         assert all(0 < n.share <= 1 and (n.notice >= BASE_PHRASES or n.share == 1) for n in got[doc_id].notices)
+
+
+def test_reworded_and_cut_notices_keep_their_label(spark):
+    permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    texts = {
+        1: (permission, "mit"), 2: (f"Notice: {permission.replace('any person', 'everybody')} -- etc.", "mit"), 3: ("permission is granted free of charge", ""),
+        4: ("GNU " * 3000 + "license", ""), 5: ("modify it under the terms of the GNU Affero General Public License", "agpl"), 6: ("GNU public license general", ""),
+        7: ("Redistribution and use, in source and binary forms, are allowed " * 3, "bsd"), 8: (None, ""),
+    }
+    docs = spark.createDataFrame([(k, t, "x") for k, (t, _) in texts.items()] + [(1, permission, "x")], "doc_id long, text string, notices string")
+    found = find_notices(docs).collect()
+    assert len(found) == 9 and all({n.label for n in r.notices} == ({texts[r.doc_id][1]} - {""}) for r in found)
+    shares = {r.doc_id: [n.share for n in r.notices] for r in found}
+    assert shares[2][0] < shares[1][0] < 1 and len(shares[7]) == 3
+    assert find_notices(docs.limit(0)).collect() == []
