@@ -129,3 +129,18 @@ def test_a_stopped_delivery_is_logged_once(spark, monkeypatch, stop):
     apply_delivery(spark, table, states, extracts, "2026-01-02", "file")
     assert bag(history_changes(spark, states)) == Counter([("file", 1, "b", "U", "2026-01-02", 0, 1)])
     assert bag(table.read_snapshot(spark)) == Counter([(1, "b", "U", "2026-01-02")])
+
+
+def test_a_date_is_classified_and_stored_once(spark):
+    """What is kept of a date gives both its history and the next snapshot; deleted rows don't come back."""
+    table = TrackedTable.in_database(fresh_database(spark, "restated"), "t", ChangeSpec("k"))
+    initial_load(spark, table, spark.createDataFrame([(1, "a"), (2, "b")], FEED), "2026-01-01")
+    states = fresh_database(spark, "states")
+    start_states(spark, table, states)
+    extracts = {"2026-01-02": spark.createDataFrame([(1, "a")], FEED)}
+    apply_delivery(spark, table, states, extracts, "2026-01-02", "file")
+    assert bag(spark.table(f"{states}.after_2026_01_02")) == Counter([(1, "a", "N", "2026-01-01"), (2, "b", "D", "2026-01-02")])
+    assert bag(table.read_snapshot(spark)) == Counter([(1, "a", "N", "2026-01-01")])
+    extracts["2026-01-03"] = spark.createDataFrame([(1, "a"), (2, "b")], FEED)
+    apply_delivery(spark, table, states, extracts, "2026-01-03", "next file")
+    assert bag(table.read_snapshot(spark)) == Counter([(1, "a", "N", "2026-01-01"), (2, "b", "I", "2026-01-03")])
