@@ -14,6 +14,7 @@ earlier are an error: a file is one complete extract, and its missing keys were
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from snaptrail.spec import FeedSchemaError
 
 #: In the table of arrivals, the batch that brought a row.
 BATCH = "_batch"
+#: How the catalog lists a partition whose value is NULL.
+NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 LOG_SCHEMA = "file_name STRING, feed_date STRING, accepted BOOLEAN, n_i BIGINT, n_u BIGINT, n_d BIGINT, batch_id BIGINT"
 
@@ -70,11 +73,10 @@ def file_loader(
     ``to_feed`` turns one file's arrived rows into the extract to load.
     """
 
-    def load_rows(rows: DataFrame, batch_id: int) -> None:
+    def load_files(rows: DataFrame, ordered: list, batch_id: int) -> None:
+        """Loads the files of ``ordered``, rows of :func:`landing_order`, from the arrived ``rows``."""
         spark = rows.sparkSession
-        names = [r[0] for r in rows.select(F.col(file_col)).distinct().collect()]
-        ordered = landing_order(deliveries, names)
-        done = _logged_files(spark, log_table, names, batch_id)
+        done = _logged_files(spark, log_table, [row.file_name for row in ordered], batch_id)
         for row in ordered:
             if row.file_name in done:
                 continue
@@ -95,11 +97,12 @@ def file_loader(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            load_rows(batch, batch_id)
+            names = [r[0] for r in batch.select(F.col(file_col)).distinct().collect()]
+            load_files(batch, landing_order(deliveries, names), batch_id)
         finally:
             batch.unpersist()
 
-    handle.tables, handle.load_rows, handle.deliveries = (table.snapshot, table.history, table.staging, log_table), load_rows, deliveries
+    handle.tables, handle.load_files, handle.deliveries = (table.snapshot, table.history, table.staging, log_table), load_files, deliveries
     handle.log_table, handle.file_col = log_table, file_col
     return handle
 
@@ -126,6 +129,16 @@ def _keeper(arrivals: str, file_col: str) -> Callable[[DataFrame, int], None]:
     return keep
 
 
+def last_batches(spark: SparkSession, arrivals: str) -> dict[str | None, int]:
+    """The last batch that brought rows of each file, from the catalog's partition list; no row is read."""
+    last = {}
+    for (partition,) in spark.sql(f"SHOW PARTITIONS {arrivals}").collect():
+        name, batch = (unquote(part.partition("=")[2]) for part in partition.split("/"))
+        name = None if name == NO_NAME else name
+        last[name] = max(int(batch), last.get(name, 0))
+    return last
+
+
 def load_arrived(spark: SparkSession, arrivals: str, loader) -> None:
     """Loads the files in the arrivals table that aren't logged, in landing order, each with all its rows.
 
@@ -134,12 +147,14 @@ def load_arrived(spark: SparkSession, arrivals: str, loader) -> None:
     if not spark.catalog.tableExists(arrivals):
         return
     arrived = spark.table(arrivals)
-    last = {r[0]: r[1] for r in arrived.groupBy(loader.file_col).agg(F.max(BATCH)).collect()}
+    last = last_batches(spark, arrivals)
     logged = {r.file_name: r.batch_id for r in spark.table(loader.log_table).select("file_name", "batch_id").collect()}
     if late := sorted(name for name, batch in last.items() if logged.get(name, batch) != batch):
         raise ValueError(f"rows arrived for files that were loaded before: {late}")
-    for row in landing_order(loader.deliveries, [name for name in last if name not in logged]):
-        loader.load_rows(arrived.where(F.col(loader.file_col) == row.file_name).drop(BATCH), last[row.file_name])
+    ordered = landing_order(loader.deliveries, [name for name in last if name not in logged])
+    for name in dict.fromkeys(row.file_name for row in ordered):
+        rows = arrived.where(F.col(loader.file_col) == name).drop(BATCH)
+        loader.load_files(rows, [row for row in ordered if row.file_name == name], last[name])
 
 
 def refresh_tables(spark: SparkSession, names) -> None:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from snaptrail import ChangeSpec
 from snaptrail.operators.history import change_counts_per_date
-from snaptrail.plans.load import TrackedTable
+from snaptrail.plans.load import LoadResult, TrackedTable
 from snaptrail.sinks.tables import fresh_database, new_table_name
 from snaptrail.streaming.change_counts import stream_change_counts
+from snaptrail.streaming import file_loads
 from snaptrail.streaming.file_loads import create_load_log, file_loader, run_file_loads
 
 HISTORY_SCHEMA = "k BIGINT, a STRING, row_opern STRING, rec_eff_dt STRING"
@@ -125,6 +126,40 @@ def test_a_file_spread_over_batches_is_loaded_whole(spark):
         run_file_loads(stream(), loader, checkpoint, arrivals)
 
 
+def test_arrived_files_are_told_apart_without_reading_their_rows(spark, monkeypatch):
+    database = fresh_database(spark, "stream_names")
+    table = TrackedTable.in_database(database, "t", ChangeSpec("k")).create(spark, spark.createDataFrame([], "k BIGINT, a STRING").schema)
+    log, arrivals = new_table_name(database, "load_log"), new_table_name(database, "arrivals")
+    create_load_log(spark, log)
+    names = ["b=1/50%.csv", "ä b:c", "a"]
+    # The delivery log lists one file twice: both entries are logged.
+    listed = [(name, f"2024-01-0{i}", i) for i, name in enumerate([*names, "a"], 1)]
+    loader = file_loader(table, spark.createDataFrame(listed, "file_name STRING, feed_date STRING, landed_at INT"), log, lambda rows: rows)
+    keep = file_loads._keeper(arrivals, "file_name")
+    keep(spark.createDataFrame([(name, 1, "x") for name in names] * 2, FEED_SCHEMA), 0)
+    keep(spark.createDataFrame([("a", 2, None)], FEED_SCHEMA), 10)
+    loaded = []
+
+    def refuse(spark, table, feed, run_date, source):
+        loaded.append((source, run_date, feed))
+        return LoadResult(run_date, accepted=False)
+
+    def aggregated(*_):
+        raise AssertionError("the arrived rows are aggregated")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(file_loads, "try_load", refuse)
+        for method in ("distinct", "groupBy"):
+            patch.setattr(type(spark.range(1)), method, aggregated)
+        file_loads.load_arrived(spark, arrivals, loader)
+    assert [(source, date, feed.count()) for source, date, feed in loaded] == [
+        (names[0], "2024-01-01", 2), (names[1], "2024-01-02", 2), ("a", "2024-01-03", 3), ("a", "2024-01-04", 3)]
+    assert Counter((r.file_name, r.batch_id) for r in spark.table(log).collect()) == {(names[0], 0): 1, (names[1], 0): 1, ("a", 10): 2}
+    keep(spark.createDataFrame([(None, 1, "x")], FEED_SCHEMA), 11)
+    with pytest.raises(ValueError, match="doesn't list.*None"):
+        file_loads.load_arrived(spark, arrivals, loader)
+
+
 def test_files_missing_from_the_delivery_log_are_an_error(spark):
     database = fresh_database(spark, "stream_unlisted")
     table = TrackedTable.in_database(database, "t", ChangeSpec("k"))
