Key search: rule out most sets of columns without trying them

Symptom: assign_unique_keys shuffled far more than it read, as it tried nearly every set of the five columns on every row.
Evidence: On 1,303,494 rows, the aggregations by set of columns wrote 653 of the 682 MB shuffled; the sets of two to four columns made up most of it, and nearly all of them hold repeats.
Fix: After the single columns, all columns but one are tried. A set that repeats rules out every set within it, so few sets between remain. Each size is counted with grouping sets instead of exploded arrays of structs.
Effect: at 1 GB of input CPU 1010 -> 490 s, shuffle 7.96 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 4472 -> 1809 s, shuffle 44.33 -> 15.38 GB, spill 0.00 -> 0.38 GB, read 5.91 -> 3.18 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 705 -> 839 MB; with hot keys, at 1 GB of input CPU 896 -> 438 s, shuffle 7.50 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,30 +14,48 @@ from snaptrail.functions.naming import col
 def minimal_keys(rows: DataFrame, columns, by: str) -> DataFrame:
     """``(by, key_cols)``: for each value of ``by``, the smallest sets of ``columns`` that tell its rows apart.
 
-    Rows equal in all columns count as one; NULL equals NULL. Sets are tried by size, each size in one
-    aggregation, and only for groups and sets that hold no key found before. A single row needs no column.
+    Rows equal in all columns count as one; NULL equals NULL. A single row needs no column. Single columns are tried
+    first, then all columns but one: a set that repeats rules out every set within it, and a key every set around
+    it, which leaves few of the sets between. Each size takes one aggregation.
     """
     columns = sorted(columns)
     distinct = rows.select(col(by), *map(col, columns)).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = {r[0]: r["count"] for r in distinct.groupBy(col(by)).count().collect()}
-        found = {group: [()] if size == 1 else [] for group, size in sizes.items()}
-        for size in range(1, len(columns) + 1):
-            open_ = {g: [s for s in combinations(columns, size) if not any(set(k) <= set(s) for k in keys)] for g, keys in found.items()}
-            tried = sorted({s for sets in open_.values() for s in sets})
-            if not tried:
-                break
-            groups = [g for g, sets in open_.items() if sets]
-            part = distinct.where(col(by).isin([g for g in groups if g is not None]) | (col(by).isNull() if None in groups else F.lit(False)))
-            # One row for each set of columns to try; the values of other columns are left out.
-            values = F.array(*(F.struct(F.lit(n).alias("n"), *(F.when(F.lit(c in s), col(c)).alias(f"v{i}") for i, c in enumerate(columns))) for n, s in enumerate(tried)))
-            counted = part.select(col(by).alias("_by"), F.explode(values).alias("_set")).groupBy("_by", "_set").count()
-            repeated = {(r[0], r[1]) for r in counted.where("count > 1").select("_by", "_set.n").distinct().collect()}
-            for n, tried_set in enumerate(tried):
-                for group in groups:
-                    if tried_set in open_[group] and (group, n) not in repeated:
-                        found[group].append(tried_set)
+        # All columns together tell distinct rows apart.
+        unique = {group: [()] if size == 1 else [tuple(columns)] for group, size in sizes.items()}
+        repeated = {group: [] for group in sizes}
+        for size in sorted(range(1, len(columns)), key=lambda n: (n not in (1, len(columns) - 1), n)):
+            open_ = {g: _undecided(columns, size, unique[g], repeated[g]) for g in sizes}
+            with_repeats = _repeated_sets(distinct, columns, by, open_)
+            for group, sets in open_.items():
+                for s in sets:
+                    (repeated if (group, s) in with_repeats else unique)[group].append(s)
     finally:
         distinct.unpersist()
+    found = {group: [s for s in sets if not any(set(k) < set(s) for k in sets)] for group, sets in unique.items()}
     keys = [(group, list(key)) for group, sets in found.items() for key in sets]
     return rows.sparkSession.createDataFrame(keys, f"{by} {rows.schema[by].dataType.simpleString()}, key_cols array<string>")
+
+
+def _undecided(columns: list[str], size: int, unique: list[tuple], repeated: list[tuple]) -> list[tuple]:
+    """The sets of a size that neither hold a known key nor lie within a set that repeats."""
+    # Where all columns but one repeat, that one is in every key.
+    needed = {c for c in columns if any(len(r) == len(columns) - 1 and c not in r for r in repeated)}
+    if size < len(needed) or any(set(k) <= needed for k in unique):
+        return []
+    sets = (tuple(sorted({*needed, *more})) for more in combinations([c for c in columns if c not in needed], size - len(needed)))
+    return [s for s in sets if not any(set(k) <= set(s) for k in unique) and not any(set(s) <= set(r) for r in repeated)]
+
+
+def _repeated_sets(distinct: DataFrame, columns: list[str], by: str, tried: dict) -> set[tuple]:
+    """``(group, set of columns)`` for the sets with a repeated value, among those to try in each group."""
+    sets, groups = sorted({s for sets in tried.values() for s in sets}), [g for g, sets in tried.items() if sets]
+    if not sets:
+        return set()
+    part = distinct.where(col(by).isin([g for g in groups if g is not None]) | (col(by).isNull() if None in groups else F.lit(False)))
+    names = {c: f"_v{i}" for i, c in enumerate(columns)}
+    counted = part.toDF("_by", *names.values()).groupingSets([["_by", *(names[c] for c in s)] for s in sets], "_by", *names.values()).agg(F.count("*").alias("_n"), F.grouping_id().alias("_set"))
+    # The grouping id has a bit for each column, the last one's lowest, set where the column is left out.
+    ids = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in s): s for s in sets}
+    return {(r[0], ids[r[1]]) for r in counted.where("_n > 1").select("_by", "_set").distinct().collect()}

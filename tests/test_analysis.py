@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.jobs import analysis
+from snaptrail.operators import keys as key_search
 from snaptrail.operators.keys import minimal_keys
 from snaptrail.operators.periods import merged_periods, overlapping_versions
 from snaptrail.sinks.tables import checkpoint_root, fresh_database, new_table_name
@@ -156,6 +157,22 @@ def test_keys_of_odd_tables(spark):
     assert minimal_keys(table.limit(0), ["a"], "g").collect() == []
 
 
+def test_few_sets_are_tried_for_a_key(spark, monkeypatch):
+    tried, search = [], key_search._repeated_sets
+
+    def noted(distinct, columns, by, sets):
+        tried.extend(s for some in sets.values() for s in some)
+        return search(distinct, columns, by, sets)
+
+    monkeypatch.setattr(key_search, "_repeated_sets", noted)
+    # Names that the search could use itself, and 0.0 next to the equal -0.0.
+    rows = [(None, x, y, 0, "s", None, 0.0 * y) for x in (None, 1, 2) for y in (-1, 1)]
+    table = spark.createDataFrame(rows, "g STRING, _by INT, _n INT, _set INT, `a.b` STRING, c STRING, d DOUBLE")
+    assert [tuple(r) for r in minimal_keys(table, table.columns[1:], "g").collect()] == [(None, ["_by", "_n"])]
+    # Each column, all but each column, and the two that no key can lack; none of the sets between.
+    assert len(tried) == 6 + 6 + 1
+
+
 def current(history: list) -> Counter:
     latest = {eid: states[max(states)] for eid, states in by_employee(history).items()}
     return Counter(row for rows in latest.values() if not any(r[-2] == "D" for r in rows) for row in rows)
